@@ -41,7 +41,7 @@ INTAKE_DEFAULTS = {
 
 # Birth date given to every imported row, and the well-formed email rule.
 INTAKE_BIRTH_DATE = _dt.date(1995, 1, 1)
-EMAIL_PATTERN = r"^[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}$"
+EMAIL_PATTERN = r"^[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}\z"
 
 # Reference date for ages, so that results do not drift with the clock.
 DEFAULT_AS_OF = _dt.date(2026, 6, 30)

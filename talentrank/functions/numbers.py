@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from talentrank.functions.text import let
+
 SALARY_FLOOR = 2_000_000
 SALARY_CEILING = 100_000_000
 SALARY_UNKNOWN = 5_000_000
@@ -69,12 +71,14 @@ def salary_label(col: Column) -> Column:
     The decimal is the exact double quotient v / 1,000,000 rounded to nearest,
     ties to even, so 7,250,000 gives 'Rp 7.2M' and 8,050,000 'Rp 8.1M'.
     """
-    v = col.cast("bigint")
-    tenths = _tenths_of_million(v)
-    big = F.concat(
+    return let(col.cast("bigint"), _label)
+
+
+def _label(v: Column) -> Column:
+    big = let(_tenths_of_million(v), lambda tenths: F.concat(
         F.lit("Rp "), F.floor(tenths / 10).cast("bigint").cast("string"),
         F.lit("."), (tenths % 10).cast("string"), F.lit("M"),
-    )
+    ))
     small = F.concat(F.lit("Rp "), F.format_number(v, 0))
     return F.when(v.isNull(), F.lit(None)).when(v >= 1_000_000, big).otherwise(small)
 
