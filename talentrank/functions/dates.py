@@ -7,6 +7,8 @@ import datetime as _dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from talentrank.functions.text import let
+
 DEFAULT_AGE = 25
 MIN_AGE, MAX_AGE = 16, 65
 
@@ -42,6 +44,8 @@ def age_at(birth: Column, as_of: _dt.date) -> Column:
 
 def candidate_age(col: Column, as_of: _dt.date) -> Column:
     """Age clamped to 16..65; null or unparseable birth dates give 25."""
-    birth = parse_birth_date(col)
-    age = F.least(F.greatest(age_at(birth, as_of), F.lit(MIN_AGE)), F.lit(MAX_AGE))
-    return F.coalesce(age, F.lit(DEFAULT_AGE)).cast("int")
+    def clamp(birth: Column) -> Column:
+        age = F.least(F.greatest(age_at(birth, as_of), F.lit(MIN_AGE)), F.lit(MAX_AGE))
+        return F.when(birth.isNull(), F.lit(DEFAULT_AGE)).otherwise(age)
+
+    return let(parse_birth_date(col), clamp).cast("int")

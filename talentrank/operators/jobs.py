@@ -14,11 +14,8 @@ JOB_COLUMNS = (
     "min_experience", "max_experience", "preferred_education", "salary_min", "salary_max",
 )
 
-EMPTY_ARRAY = F.array().cast("array<string>")
-
-
 def _skills(col_name: str) -> F.Column:
-    return F.coalesce(F.col(col_name), EMPTY_ARRAY)
+    return F.coalesce(F.col(col_name), F.array().cast("array<string>"))
 
 
 def job_skill_elements(jobs: DataFrame) -> DataFrame:

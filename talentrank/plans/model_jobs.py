@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from talentrank.config import DEFAULT_TOP_K, DEFAULT_WEIGHTS, SKILLS_FIELD, Weights, content_field
 from talentrank.operators import latent, ranking, scoring
 from talentrank.operators.jobs import job_documents
-from talentrank.operators.text_model import cosine, document_terms, fit_vocabulary, tfidf_vectors
+from talentrank.operators import text_model as tm
+from talentrank.operators.text_model import cosine, document_terms
 from talentrank.plans import inputs
 from talentrank.plans.model import Model, fit_model
 
@@ -28,32 +29,32 @@ def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def fit_skills_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vocabulary of the skills field: pruned, capped at 3,000 terms, with idf."""
     docs, n = _docs(spark, data_dir)
-    return fit_vocabulary(document_terms(docs, "candidate_id", "skills_cleaned", SKILLS_FIELD), n, SKILLS_FIELD)
+    return tm.fit_vocabulary(document_terms(docs, "candidate_id", "skills_cleaned", SKILLS_FIELD), n, SKILLS_FIELD)
 
 
 def content_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vocabulary of the content field: stop words removed, 1-2 words, 5,000 terms."""
     docs, n = _docs(spark, data_dir)
     params = content_field()
-    return fit_vocabulary(document_terms(docs, "candidate_id", "combined_text", params), n, params)
+    return tm.fit_vocabulary(document_terms(docs, "candidate_id", "combined_text", params), n, params)
 
 
-def tfidf_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unit-length TF-IDF weights of each candidate's skills document."""
     docs, n = _docs(spark, data_dir)
     counts = document_terms(docs, "candidate_id", "skills_cleaned", SKILLS_FIELD)
-    return tfidf_vectors(counts, fit_vocabulary(counts, n, SKILLS_FIELD), "candidate_id")
+    return tm.tfidf_vectors(counts, tm.fit_vocabulary(counts, n, SKILLS_FIELD), "candidate_id")
 
 
 def job_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each job's skills query weighted under the candidates' skills vocabulary."""
     docs, n = _docs(spark, data_dir)
-    vocab = fit_vocabulary(document_terms(docs, "candidate_id", "skills_cleaned", SKILLS_FIELD), n, SKILLS_FIELD)
+    vocab = tm.fit_vocabulary(document_terms(docs, "candidate_id", "skills_cleaned", SKILLS_FIELD), n, SKILLS_FIELD)
     jd = job_documents(inputs.jobs(spark, data_dir))
-    return tfidf_vectors(document_terms(jd, "job_id", "processed_skills_text", SKILLS_FIELD), vocab, "job_id")
+    return tm.tfidf_vectors(document_terms(jd, "job_id", "processed_skills_text", SKILLS_FIELD), vocab, "job_id")
 
 
 def _cosines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,9 +67,9 @@ def _cosines(spark: SparkSession, data_dir: str) -> DataFrame:
         ("combined_text", "processed_full_text", content_field(), "cos_content"),
     ):
         counts = document_terms(docs, "candidate_id", text_col, params)
-        vocab = fit_vocabulary(counts, n, params)
-        cand_v = tfidf_vectors(counts, vocab, "candidate_id")
-        job_v = tfidf_vectors(document_terms(jd, "job_id", job_col, params), vocab, "job_id")
+        vocab = tm.fit_vocabulary(counts, n, params)
+        cand_v = tm.tfidf_vectors(counts, vocab, "candidate_id")
+        job_v = tm.tfidf_vectors(document_terms(jd, "job_id", job_col, params), vocab, "job_id")
         part = cosine(job_v, cand_v, name)
         out = part if out is None else out.unionByName(part, allowMissingColumns=True)
     pairs = ranking.pair_with_jobs(docs.select("candidate_id"), jobs.select("job_id"))
