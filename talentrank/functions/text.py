@@ -69,6 +69,14 @@ def ngrams(tokens: Column, n: int) -> Column:
 
 
 def ngram_range(tokens: Column, min_n: int, max_n: int) -> Column:
-    """Concatenation of the n-grams for n = min_n .. max_n."""
-    parts = [ngrams(tokens, n) for n in range(min_n, max_n + 1)]
-    return parts[0] if len(parts) == 1 else F.concat(*parts)
+    """Concatenation of the n-grams for n = min_n .. max_n.
+
+    The token array is bound once: inside the n-gram lambdas it would
+    otherwise be recomputed for every position of every document.
+    """
+
+    def grams(t: Column) -> Column:
+        parts = [ngrams(t, n) for n in range(min_n, max_n + 1)]
+        return parts[0] if len(parts) == 1 else F.concat(*parts)
+
+    return let(tokens, grams)

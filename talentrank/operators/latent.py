@@ -44,14 +44,23 @@ def latent_rank(n_candidates: int, n_skills: int, max_rank: int = MAX_RANK) -> i
     return min(max_rank, min(n_candidates, n_skills) - 1)
 
 
-def vector_sum(col: F.Column, k: int) -> F.Column:
-    """Element-wise sum of an array of equal-length double arrays."""
-    zero = F.array_repeat(F.lit(0.0), k)
-    return F.aggregate(col, zero, lambda acc, x: F.zip_with(acc, x, lambda a, b: a + b))
+def dot(a: F.Column, b: F.Column, k: int) -> F.Column:
+    """Dot product of two length-k arrays, written out as plain arithmetic.
+
+    k is known when the plan is built, so the expression compiles into the
+    generated code of the stage instead of running an interpreted lambda.
+    """
+    total = a[0] * b[0]
+    for i in range(1, k):
+        total = total + a[i] * b[i]
+    return total
 
 
-def dot(a: F.Column, b: F.Column) -> F.Column:
-    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, x: acc + x)
+def summed_factors(df: DataFrame, key: str, factor: str, k: int) -> DataFrame:
+    """(key, factor): element-wise sums of `factor` per key, as k plain sums that
+    combine map-side (nothing is collected per key)."""
+    sums = df.groupBy(key).agg(*[F.sum(F.col(factor)[i]).alias(f"_f{i}") for i in range(k)])
+    return sums.select(key, F.array(*[F.col(f"_f{i}") for i in range(k)]).alias(factor))
 
 
 @dataclass
@@ -131,10 +140,8 @@ def fit_skill_model(interactions: DataFrame, n_candidates: int, max_rank: int =
         [(i, [float(x) for x in v[i]]) for i in range(n_skills)], "idx int, factor array<double>"
     )
     skill_factors = index.join(factors, "idx").select("skill", "factor")
-    candidate_factors = (
-        interactions.join(broadcast_if_small(skill_factors, MAX_BROADCAST_FACTORS), "skill")
-        .groupBy("candidate_id")
-        .agg(vector_sum(F.collect_list("factor"), k).alias("factor"))
+    candidate_factors = summed_factors(
+        interactions.join(broadcast_if_small(skill_factors, MAX_BROADCAST_FACTORS), "skill"), "candidate_id", "factor", k
     )
     return SkillModel(k, n_candidates, n_skills, sigma, skill_factors, candidate_factors)
 
@@ -146,7 +153,7 @@ def predicted_affinity(interactions: DataFrame, model: SkillModel) -> DataFrame:
     return (
         interactions.join(model.candidate_factors.withColumnRenamed("factor", "u"), "candidate_id")
         .join(broadcast_if_small(model.skill_factors.withColumnRenamed("factor", "v"), MAX_BROADCAST_FACTORS), "skill")
-        .select("candidate_id", "skill", dot(F.col("u"), F.col("v")).alias("affinity"))
+        .select("candidate_id", "skill", dot(F.col("u"), F.col("v"), model.k).alias("affinity"))
     )
 
 
@@ -182,10 +189,8 @@ def job_skill_factors(elements: DataFrame, model: SkillModel, dictionary: DataFr
         F.broadcast(e), F.col("d").contains(F.col("e")) | F.col("e").contains(F.col("d"))
     )
     with_v = pairs.join(broadcast_if_small(model.skill_factors, MAX_BROADCAST_FACTORS), F.col("d") == F.col("skill"))
-    # Sum per (job, component) so that a job paired with many dictionary
-    # skills is reduced map-side instead of being collected in one place.
-    parts = with_v.select("job_id", F.posexplode("factor").alias("j", "x"))
-    sums = parts.groupBy("job_id", "j").agg(F.sum("x").alias("x"), F.count(F.lit(1)).alias("m"))
-    return sums.groupBy("job_id").agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("j", (F.col("x") / F.col("m")).alias("v")))), lambda s: s["v"]).alias("q")
+    sums = summed_factors(with_v.select("job_id", "factor"), "job_id", "factor", model.k)
+    counts = with_v.groupBy("job_id").agg(F.count(F.lit(1)).alias("m"))
+    return sums.join(counts, "job_id").select(
+        "job_id", F.array(*[F.col("factor")[i] / F.col("m") for i in range(model.k)]).alias("q")
     )

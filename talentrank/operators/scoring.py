@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 
 from talentrank.config import Weights
 from talentrank.functions.numbers import percent_1dp
@@ -40,14 +41,32 @@ def _collaborative_inputs(model, jobs: DataFrame) -> tuple[DataFrame, DataFrame]
     dictionary = model.interactions.select("skill").distinct()
     q = latent.job_skill_factors(job_skill_elements(jobs), lat, dictionary)
     raw = ranking.pair_with_jobs(lat.candidate_factors, q).select(
-        "job_id", latent.dot(F.col("factor"), F.col("q")).alias("raw")
+        "job_id", latent.dot(F.col("factor"), F.col("q"), lat.k).alias("raw")
     )
     qmax = raw.groupBy("job_id").agg(F.max("raw").alias("qmax"))
     return jobs.select("job_id").join(q, "job_id", "left").join(qmax, "job_id", "left"), lat.candidate_factors
 
 
+def _per_candidate(df: DataFrame, job_index: DataFrame, value: str) -> DataFrame:
+    """(candidate_id, map job index -> value) from sparse (job_id, candidate_id, value) rows.
+
+    A candidate's map has at most one entry per job, so the group is bounded
+    by the catalogue; only sparse rows move, grouped by candidate.
+    """
+    keyed = df.join(F.broadcast(job_index), "job_id").select("candidate_id", "job_ix", value)
+    return keyed.groupBy("candidate_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("job_ix", value))).alias(f"{value}_by_job")
+    )
+
+
 def component_scores(model, jobs: DataFrame, aliases: DataFrame) -> Scored:
-    """skills, content (with both cosines), collaborative and feature score of every pair."""
+    """skills, content (with both cosines), collaborative and feature score of every pair.
+
+    Sparse scores (skill matches and the two cosines) are folded into one map
+    per candidate and joined to the candidates on candidate_id; the pairs are
+    then expanded in place against the broadcast job table.  The N x J pair
+    table is never shuffled: downstream top-k cuts it inside each partition.
+    """
     cands = model.candidates.select(
         "candidate_id", "skills_list", "experience_years", "education", "expected_salary_normalized"
     )
@@ -60,36 +79,35 @@ def component_scores(model, jobs: DataFrame, aliases: DataFrame) -> Scored:
     cos_c = cosine(job_ct, model.content.vectors, "cos_content")
 
     job_q, cand_f = _collaborative_inputs(model, jobs)
+    job_index = jobs.select("job_id", (F.row_number().over(Window.orderBy("job_id")) - 1).cast("int").alias("job_ix"))
+    job_index = job_index.persist()
     job_side = jobs.select(
         "job_id", "min_experience", "max_experience", "preferred_education", "salary_min", "salary_max"
-    ).join(job_q, "job_id", "left")
+    ).join(job_q, "job_id", "left").join(job_index, "job_id")
+
     cand_side = cands.drop("skills_list")
     if cand_f is not None:
         cand_side = cand_side.join(cand_f, "candidate_id", "left")
     else:
         cand_side = cand_side.withColumn("factor", F.lit(None).cast("array<double>"))
+    for sparse, value in ((matched, "skills_score"), (cos_s, "cos_skills"), (cos_c, "cos_content")):
+        cand_side = cand_side.join(_per_candidate(sparse.select("job_id", "candidate_id", value), job_index, value),
+                                   "candidate_id", "left")
+
     pairs = ranking.pair_with_jobs(cand_side, job_side)
-    raw = F.coalesce(latent.dot(F.col("factor"), F.col("q")), F.lit(0.0))
+    k = max(model.latent.k, 1)
+    raw = F.coalesce(latent.dot(F.col("factor"), F.col("q"), k), F.lit(0.0))
     collab = F.when(F.col("q").isNull(), F.lit(0.0)).when(F.col("qmax") > 0, raw / F.col("qmax")).otherwise(raw)
-    base = pairs.select("job_id", "candidate_id", collab.alias("collaborative_score"), *features.feature_columns()[3:])
-
-    parts = [
-        base,
-        matched.select("job_id", "candidate_id", "skills_score"),
-        cos_s,
-        cos_c,
-    ]
-    unioned = parts[0]
-    for p in parts[1:]:
-        unioned = unioned.unionByName(p, allowMissingColumns=True)
-    summed = unioned.groupBy("job_id", "candidate_id").agg(
-        *[F.coalesce(F.sum(c), F.lit(0.0)).alias(c)
-          for c in ("skills_score", "cos_skills", "cos_content", "collaborative_score", "feature_score")]
-    )
-    content = F.greatest(F.lit(CONTENT_FLOOR), F.lit(0.7) * F.col("cos_skills") + F.lit(0.3) * F.col("cos_content"))
-    components = summed.select(
-        "job_id", "candidate_id", "skills_score", "cos_skills", "cos_content", content.alias("content_score"),
-        "collaborative_score", "feature_score",
+
+    def lookup(value: str) -> F.Column:
+        return F.coalesce(F.col(f"{value}_by_job")[F.col("job_ix")], F.lit(0.0))
+
+    cs, cc = lookup("cos_skills"), lookup("cos_content")
+    content = F.greatest(F.lit(CONTENT_FLOOR), F.lit(0.7) * cs + F.lit(0.3) * cc)
+    components = pairs.select(
+        "job_id", "candidate_id", lookup("skills_score").alias("skills_score"), cs.alias("cos_skills"),
+        cc.alias("cos_content"), content.alias("content_score"), collab.alias("collaborative_score"),
+        features.feature_columns()[3],
     )
     return Scored(components, matched)
 
