@@ -44,16 +44,14 @@ def latent_rank(n_candidates: int, n_skills: int, max_rank: int = MAX_RANK) -> i
     return min(max_rank, min(n_candidates, n_skills) - 1)
 
 
-def dot(a: F.Column, b: F.Column, k: int) -> F.Column:
-    """Dot product of two length-k arrays, written out as plain arithmetic.
+def dot(a: F.Column, b: F.Column) -> F.Column:
+    """Dot product of two equal-length double arrays.
 
-    k is known when the plan is built, so the expression compiles into the
-    generated code of the stage instead of running an interpreted lambda.
+    A built-in higher-order function: one compact loop in the generated code,
+    where a written-out sum of k products would grow the stage's method past
+    the size the JIT compiles.
     """
-    total = a[0] * b[0]
-    for i in range(1, k):
-        total = total + a[i] * b[i]
-    return total
+    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, x: acc + x)
 
 
 def summed_factors(df: DataFrame, key: str, factor: str, k: int) -> DataFrame:
@@ -153,7 +151,7 @@ def predicted_affinity(interactions: DataFrame, model: SkillModel) -> DataFrame:
     return (
         interactions.join(model.candidate_factors.withColumnRenamed("factor", "u"), "candidate_id")
         .join(broadcast_if_small(model.skill_factors.withColumnRenamed("factor", "v"), MAX_BROADCAST_FACTORS), "skill")
-        .select("candidate_id", "skill", dot(F.col("u"), F.col("v"), model.k).alias("affinity"))
+        .select("candidate_id", "skill", dot(F.col("u"), F.col("v")).alias("affinity"))
     )
 
 

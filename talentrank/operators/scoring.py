@@ -2,9 +2,9 @@
 
 The pair table is built once per run: candidates stream past the broadcast
 job table (a small dimension) and compute the feature and latent scores in
-place; the sparse skill-match and text-similarity scores are added by one
-union and one aggregation on (job_id, candidate_id), which combines
-map-side, instead of a chain of shuffled joins.
+place.  The sparse skill-match and text-similarity scores travel to their
+candidate as one map per candidate (job_id -> score), joined on
+candidate_id, so the N x J pair table itself is never shuffled.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from talentrank.config import Weights
 from talentrank.functions.numbers import percent_1dp
@@ -41,21 +40,20 @@ def _collaborative_inputs(model, jobs: DataFrame) -> tuple[DataFrame, DataFrame]
     dictionary = model.interactions.select("skill").distinct()
     q = latent.job_skill_factors(job_skill_elements(jobs), lat, dictionary)
     raw = ranking.pair_with_jobs(lat.candidate_factors, q).select(
-        "job_id", latent.dot(F.col("factor"), F.col("q"), lat.k).alias("raw")
+        "job_id", latent.dot(F.col("factor"), F.col("q")).alias("raw")
     )
     qmax = raw.groupBy("job_id").agg(F.max("raw").alias("qmax"))
     return jobs.select("job_id").join(q, "job_id", "left").join(qmax, "job_id", "left"), lat.candidate_factors
 
 
-def _per_candidate(df: DataFrame, job_index: DataFrame, value: str) -> DataFrame:
-    """(candidate_id, map job index -> value) from sparse (job_id, candidate_id, value) rows.
+def _per_candidate(df: DataFrame, value: str) -> DataFrame:
+    """(candidate_id, map job_id -> value) from sparse (job_id, candidate_id, value) rows.
 
     A candidate's map has at most one entry per job, so the group is bounded
     by the catalogue; only sparse rows move, grouped by candidate.
     """
-    keyed = df.join(F.broadcast(job_index), "job_id").select("candidate_id", "job_ix", value)
-    return keyed.groupBy("candidate_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("job_ix", value))).alias(f"{value}_by_job")
+    return df.groupBy("candidate_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("job_id", value))).alias(f"{value}_by_job")
     )
 
 
@@ -79,11 +77,9 @@ def component_scores(model, jobs: DataFrame, aliases: DataFrame) -> Scored:
     cos_c = cosine(job_ct, model.content.vectors, "cos_content")
 
     job_q, cand_f = _collaborative_inputs(model, jobs)
-    job_index = jobs.select("job_id", (F.row_number().over(Window.orderBy("job_id")) - 1).cast("int").alias("job_ix"))
-    job_index = job_index.persist()
     job_side = jobs.select(
         "job_id", "min_experience", "max_experience", "preferred_education", "salary_min", "salary_max"
-    ).join(job_q, "job_id", "left").join(job_index, "job_id")
+    ).join(job_q, "job_id", "left")
 
     cand_side = cands.drop("skills_list")
     if cand_f is not None:
@@ -91,16 +87,15 @@ def component_scores(model, jobs: DataFrame, aliases: DataFrame) -> Scored:
     else:
         cand_side = cand_side.withColumn("factor", F.lit(None).cast("array<double>"))
     for sparse, value in ((matched, "skills_score"), (cos_s, "cos_skills"), (cos_c, "cos_content")):
-        cand_side = cand_side.join(_per_candidate(sparse.select("job_id", "candidate_id", value), job_index, value),
+        cand_side = cand_side.join(_per_candidate(sparse.select("job_id", "candidate_id", value), value),
                                    "candidate_id", "left")
 
     pairs = ranking.pair_with_jobs(cand_side, job_side)
-    k = max(model.latent.k, 1)
-    raw = F.coalesce(latent.dot(F.col("factor"), F.col("q"), k), F.lit(0.0))
+    raw = F.coalesce(latent.dot(F.col("factor"), F.col("q")), F.lit(0.0))
     collab = F.when(F.col("q").isNull(), F.lit(0.0)).when(F.col("qmax") > 0, raw / F.col("qmax")).otherwise(raw)
 
     def lookup(value: str) -> F.Column:
-        return F.coalesce(F.col(f"{value}_by_job")[F.col("job_ix")], F.lit(0.0))
+        return F.coalesce(F.col(f"{value}_by_job")[F.col("job_id")], F.lit(0.0))
 
     cs, cc = lookup("cos_skills"), lookup("cos_content")
     content = F.greatest(F.lit(CONTENT_FLOOR), F.lit(0.7) * cs + F.lit(0.3) * cc)

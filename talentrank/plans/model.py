@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from talentrank.config import MAX_RANK, MODEL_VERSION, SKILLS_FIELD, content_field
 from talentrank.operators import latent
-from talentrank.operators.text_model import TextField, fit_text_field
+from talentrank.operators.text_model import TextField, document_terms, fit_vocabulary, tfidf_vectors
+from talentrank.session import cut_lineage
 
 
 @dataclass
@@ -27,13 +28,34 @@ class Model:
     trained_at: _dt.datetime = field(default_factory=lambda: _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))
 
 
+def fit_text(docs: DataFrame, text_col: str, n_docs: int, params) -> TextField:
+    """Fit one TF-IDF field with its tables materialised in the shared folder.
+
+    The term counts are computed once and feed both the vocabulary and the
+    vectors; the fitted vocabulary and vectors are checkpointed, so scoring
+    reads them instead of re-tokenising the pool for every use.
+    """
+    counts = document_terms(docs, "candidate_id", text_col, params).persist()
+    vocabulary = cut_lineage(fit_vocabulary(counts, n_docs, params))
+    vectors = cut_lineage(tfidf_vectors(counts, vocabulary, "candidate_id"))
+    counts.unpersist()
+    return TextField(params, vocabulary, vectors)
+
+
 def fit_model(candidates: DataFrame, stop_words: frozenset | None = None, max_rank: int = MAX_RANK) -> Model:
-    """Fit both TF-IDF fields and the latent skill model on cleaned candidates."""
+    """Fit both TF-IDF fields and the latent skill model on cleaned candidates.
+
+    Every fitted table is checkpointed once, so the many reads of one ranking
+    run (pairs, per-job maxima, dressing) do not refit anything, and a lost
+    executor costs the read of a stored table rather than a refit.
+    """
     cands = candidates.persist()
     n = cands.count()
     docs = cands.select("candidate_id", "skills_cleaned", "combined_text")
-    skills = fit_text_field(docs, "skills_cleaned", n, SKILLS_FIELD)
-    content = fit_text_field(docs, "combined_text", n, content_field(stop_words))
-    interactions = latent.skill_interactions(cands.select("candidate_id", "skills_list")).persist()
+    skills = fit_text(docs, "skills_cleaned", n, SKILLS_FIELD)
+    content = fit_text(docs, "combined_text", n, content_field(stop_words))
+    interactions = cut_lineage(latent.skill_interactions(cands.select("candidate_id", "skills_list")))
     skill_model = latent.fit_skill_model(interactions, n, max_rank)
+    skill_model.skill_factors = cut_lineage(skill_model.skill_factors)
+    skill_model.candidate_factors = cut_lineage(skill_model.candidate_factors)
     return Model(cands, n, skills, content, interactions, skill_model)

@@ -204,7 +204,7 @@ def _history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Model]:
     jobs = inputs.jobs(spark, data_dir)
     scored = scoring.component_scores(model, jobs, inputs.aliases(spark, data_dir))
     history = req.shortlist_history(scored, model.candidates, inputs.table(spark, data_dir, "shortlist_requests"), jobs)
-    return history, model
+    return cut_lineage(history), model
 
 
 def export_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
