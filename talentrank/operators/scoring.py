@@ -46,17 +46,6 @@ def _collaborative_inputs(model, jobs: DataFrame) -> tuple[DataFrame, DataFrame]
     return jobs.select("job_id").join(q, "job_id", "left").join(qmax, "job_id", "left"), lat.candidate_factors
 
 
-def _per_candidate(df: DataFrame, value: str) -> DataFrame:
-    """(candidate_id, map job_id -> value) from sparse (job_id, candidate_id, value) rows.
-
-    A candidate's map has at most one entry per job, so the group is bounded
-    by the catalogue; only sparse rows move, grouped by candidate.
-    """
-    return df.groupBy("candidate_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("job_id", value))).alias(f"{value}_by_job")
-    )
-
-
 def component_scores(model, jobs: DataFrame, aliases: DataFrame) -> Scored:
     """skills, content (with both cosines), collaborative and feature score of every pair.
 
@@ -87,16 +76,14 @@ def component_scores(model, jobs: DataFrame, aliases: DataFrame) -> Scored:
     else:
         cand_side = cand_side.withColumn("factor", F.lit(None).cast("array<double>"))
     for sparse, value in ((matched, "skills_score"), (cos_s, "cos_skills"), (cos_c, "cos_content")):
-        cand_side = cand_side.join(_per_candidate(sparse.select("job_id", "candidate_id", value), value),
+        cand_side = cand_side.join(ranking.scores_by_candidate(sparse.select("job_id", "candidate_id", value), value),
                                    "candidate_id", "left")
 
     pairs = ranking.pair_with_jobs(cand_side, job_side)
     raw = F.coalesce(latent.dot(F.col("factor"), F.col("q")), F.lit(0.0))
     collab = F.when(F.col("q").isNull(), F.lit(0.0)).when(F.col("qmax") > 0, raw / F.col("qmax")).otherwise(raw)
 
-    def lookup(value: str) -> F.Column:
-        return F.coalesce(F.col(f"{value}_by_job")[F.col("job_id")], F.lit(0.0))
-
+    lookup = ranking.score_for_job
     cs, cc = lookup("cos_skills"), lookup("cos_content")
     content = F.greatest(F.lit(CONTENT_FLOOR), F.lit(0.7) * cs + F.lit(0.3) * cc)
     components = pairs.select(
