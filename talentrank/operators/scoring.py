@@ -32,18 +32,50 @@ class Scored:
     skill_matches: DataFrame
 
 
-def _collaborative_inputs(model, jobs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(jobs with q and the per-job maximum of raw), (candidate factors)."""
+@dataclass
+class _Collaborative:
+    """Inputs of the collaborative score: per-job and per-candidate columns and
+    the expressions that read them on a (job, candidate) pair."""
+
+    jobs: DataFrame
+    candidates: DataFrame | None
+    raw: F.Column
+    has_query: F.Column
+
+
+def _collaborative_inputs(model, jobs: DataFrame) -> _Collaborative:
+    """Latent query of every job, the raw affinity of each pair, and the per-job maximum of raw.
+
+    With at most MAX_DENSE_JOBS job queries (checked by a bounded collect), the
+    queries form one dense matrix and every candidate's raw scores come from
+    one matrix product per batch; the per-job maximum is a map-side-combined
+    max over those arrays.  A larger catalogue pairs factors with the
+    broadcast queries and takes the dot product per pair.
+    """
     lat = model.latent
     if lat.k < 1:
-        return jobs.select("job_id", F.lit(None).cast("array<double>").alias("q"), F.lit(None).cast("double").alias("qmax")), None
+        return _Collaborative(jobs.select("job_id", F.lit(None).cast("double").alias("qmax")), None,
+                              F.lit(0.0), F.lit(False))
     dictionary = model.interactions.select("skill").distinct()
     q = latent.job_skill_factors(job_skill_elements(jobs), lat, dictionary)
-    raw = ranking.pair_with_jobs(lat.candidate_factors, q).select(
+    rows = q.limit(latent.MAX_DENSE_JOBS + 1).collect()
+    if len(rows) <= latent.MAX_DENSE_JOBS:
+        spark = jobs.sparkSession
+        index = spark.createDataFrame([(r["job_id"], i) for i, r in enumerate(rows)], "job_id string, job_ix int")
+        matrix = [list(r["q"]) for r in rows] or [[0.0] * lat.k]
+        raw = latent.raw_affinity_by_job(lat.candidate_factors, matrix)
+        qmax = raw.select(F.posexplode("raw").alias("job_ix", "r")).groupBy("job_ix").agg(F.max("r").alias("qmax"))
+        per_job = jobs.select("job_id").join(F.broadcast(index), "job_id", "left").join(
+            F.broadcast(qmax), "job_ix", "left"
+        ).select("job_id", "job_ix", "qmax")
+        return _Collaborative(per_job, raw, F.col("raw")[F.col("job_ix")], F.col("job_ix").isNotNull())
+    pair_raw = ranking.pair_with_jobs(lat.candidate_factors, q).select(
         "job_id", latent.dot(F.col("factor"), F.col("q")).alias("raw")
     )
-    qmax = raw.groupBy("job_id").agg(F.max("raw").alias("qmax"))
-    return jobs.select("job_id").join(q, "job_id", "left").join(qmax, "job_id", "left"), lat.candidate_factors
+    qmax = pair_raw.groupBy("job_id").agg(F.max("raw").alias("qmax"))
+    per_job = jobs.select("job_id").join(q, "job_id", "left").join(qmax, "job_id", "left")
+    return _Collaborative(per_job, lat.candidate_factors, latent.dot(F.col("factor"), F.col("q")),
+                          F.col("q").isNotNull())
 
 
 def component_scores(model, jobs: DataFrame, aliases: DataFrame) -> Scored:
@@ -65,23 +97,21 @@ def component_scores(model, jobs: DataFrame, aliases: DataFrame) -> Scored:
     cos_s = cosine(job_sk, model.skills.vectors, "cos_skills")
     cos_c = cosine(job_ct, model.content.vectors, "cos_content")
 
-    job_q, cand_f = _collaborative_inputs(model, jobs)
+    collab_in = _collaborative_inputs(model, jobs)
     job_side = jobs.select(
         "job_id", "min_experience", "max_experience", "preferred_education", "salary_min", "salary_max"
-    ).join(job_q, "job_id", "left")
+    ).join(collab_in.jobs, "job_id", "left")
 
     cand_side = cands.drop("skills_list")
-    if cand_f is not None:
-        cand_side = cand_side.join(cand_f, "candidate_id", "left")
-    else:
-        cand_side = cand_side.withColumn("factor", F.lit(None).cast("array<double>"))
+    if collab_in.candidates is not None:
+        cand_side = cand_side.join(collab_in.candidates, "candidate_id", "left")
     for sparse, value in ((matched, "skills_score"), (cos_s, "cos_skills"), (cos_c, "cos_content")):
         cand_side = cand_side.join(ranking.scores_by_candidate(sparse.select("job_id", "candidate_id", value), value),
                                    "candidate_id", "left")
 
     pairs = ranking.pair_with_jobs(cand_side, job_side)
-    raw = F.coalesce(latent.dot(F.col("factor"), F.col("q")), F.lit(0.0))
-    collab = F.when(F.col("q").isNull(), F.lit(0.0)).when(F.col("qmax") > 0, raw / F.col("qmax")).otherwise(raw)
+    raw = F.coalesce(collab_in.raw, F.lit(0.0))
+    collab = F.when(~collab_in.has_query, F.lit(0.0)).when(F.col("qmax") > 0, raw / F.col("qmax")).otherwise(raw)
 
     lookup = ranking.score_for_job
     cs, cc = lookup("cos_skills"), lookup("cos_content")
