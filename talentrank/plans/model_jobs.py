@@ -61,7 +61,7 @@ def _cosines(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, n = _docs(spark, data_dir)
     jobs = inputs.jobs(spark, data_dir)
     jd = job_documents(jobs)
-    out = None
+    cand = docs.select("candidate_id")
     for text_col, job_col, params, name in (
         ("skills_cleaned", "processed_skills_text", SKILLS_FIELD, "cos_skills"),
         ("combined_text", "processed_full_text", content_field(), "cos_content"),
@@ -70,14 +70,15 @@ def _cosines(spark: SparkSession, data_dir: str) -> DataFrame:
         vocab = tm.fit_vocabulary(counts, n, params)
         cand_v = tm.tfidf_vectors(counts, vocab, "candidate_id")
         job_v = tm.tfidf_vectors(document_terms(jd, "job_id", job_col, params), vocab, "job_id")
-        part = cosine(job_v, cand_v, name)
-        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
-    pairs = ranking.pair_with_jobs(docs.select("candidate_id"), jobs.select("job_id"))
-    both = pairs.unionByName(out, allowMissingColumns=True).groupBy("job_id", "candidate_id").agg(
-        F.coalesce(F.sum("cos_skills"), F.lit(0.0)).alias("cos_skills"),
-        F.coalesce(F.sum("cos_content"), F.lit(0.0)).alias("cos_content"),
+        cand = cand.join(ranking.scores_by_candidate(cosine(job_v, cand_v, name), name), "candidate_id", "left")
+    # Pairs expand in place against the broadcast jobs; each looks its sparse
+    # cosines up in its candidate's maps, so the N x J pairs never shuffle.
+    pairs = ranking.pair_with_jobs(cand, jobs.select("job_id"))
+    return pairs.select(
+        "job_id", "candidate_id",
+        ranking.score_for_job("cos_skills").alias("cos_skills"),
+        ranking.score_for_job("cos_content").alias("cos_content"),
     )
-    return both
 
 
 def cosine_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
