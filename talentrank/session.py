@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -31,7 +32,7 @@ def build_session(master: str | None = None, app_name: str = "talentrank", **con
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -42,11 +43,12 @@ def shared_dir(spark: SparkSession) -> str:
     since a machine-local folder is not visible to other executors.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
+    if not path:
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
         path = tempfile.mkdtemp(prefix="talentrank-")
-        spark.conf.set("spark.checkpoint.dir", path)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path
@@ -64,3 +66,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` as Parquet to a new folder of this run under the shared folder and read it back.
+
+    Like `cut_lineage`, but columnar and compressed: for larger tables that several steps read.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
