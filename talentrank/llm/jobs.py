@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from talentrank.llm import decontaminate, line_dedup, mixing, quality_rules, simhash_dedup
+from talentrank.llm import decontaminate, language_id, line_dedup, mixing, quality_rules, simhash_dedup, warc
+from talentrank.session import run_folder
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -37,3 +39,19 @@ def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document a mix at the target weights takes."""
     return mixing.mix(table(spark, data_dir, "documents"))
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as WARC archives, read every record back, and report its type, payload size and digest."""
+    folder = run_folder(spark, "warc")
+    index = warc.write_archives(table(spark, data_dir, "pages"), folder)
+    read = warc.read_records(spark, folder, index, with_payload=False)
+    return read.select(warc.page_id(F.col("record_id")).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                       warc.page_id(F.col("refers_to")).alias("refers_to"))
+
+
+def identify_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document, by a network trained on four fifths of them."""
+    docs = table(spark, data_dir, "documents")
+    return (language_id.predict(docs, language_id.train(docs))
+            .select("doc_id", language_id.held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score"))
