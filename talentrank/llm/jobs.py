@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentrank.llm import decontaminate, language_id, line_dedup, mixing, quality_rules, simhash_dedup, warc
+from talentrank.llm import (
+    decontaminate,
+    graded_quality,
+    html_text,
+    language_id,
+    line_dedup,
+    mixing,
+    quality_rules,
+    simhash_dedup,
+    warc,
+)
 from talentrank.session import run_folder
 
 
@@ -55,3 +65,15 @@ def identify_language(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents")
     return (language_id.predict(docs, language_id.train(docs))
             .select("doc_id", language_id.held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score"))
+
+
+def extract_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page."""
+    return html_text.extract_pages(table(spark, data_dir, "pages"))
+
+
+def grade_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected grade of every document and whether it is good enough to keep, learned from the rated ones."""
+    docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
+    rating = labels.select("doc_id", graded_quality.grade(F.col("quality"), F.col("toxic")).alias("grade"))
+    return graded_quality.score(docs, graded_quality.train(docs.select("doc_id", "text").join(rating, "doc_id")))
