@@ -18,7 +18,8 @@ def _star(edges: DataFrame, large: bool) -> DataFrame:
     down = edges.select(F.col("a").alias("node"), F.col("b").alias("other"))  # a > b
     around = down.unionByName(edges.select(F.col("b").alias("node"), F.col("a").alias("other"))) if large else down
     least = around.groupBy("node").agg(F.min("other").alias("other")).select("node", F.least("node", "other").alias("least"))
-    moved = around.join(least, "node")
+    # Stored first, so that the join can split the edges of a node with very many neighbours.
+    moved = around.join(cut_lineage(least) if large else least, "node")
     if large:
         out = moved.where("other > node").select(F.col("other").alias("a"), F.col("least").alias("b"))
     else:

@@ -18,6 +18,8 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from talentrank.session import cut_lineage
+
 END = "\r\n\r\n"
 ARCHIVE_BYTES = 64 << 20
 GAP = 64 << 10  # bytes between two records that are read along rather than skipped
@@ -46,9 +48,11 @@ def records(pages: DataFrame, date: str, min_revisit_bytes: int = 0) -> DataFram
     html = F.coalesce(F.col("html"), F.lit(""))
     known = pages.select("page_id", "url", html.alias("html"), base32_sha1(html).alias("payload_digest"),
                          F.octet_length(html).cast("long").alias("payload_bytes"))
-    newest = known.groupBy("payload_digest").agg(F.max("page_id").alias("response_id"))
-    known = known.join(newest, "payload_digest")
-    revisit = (F.col("payload_bytes") >= min_revisit_bytes) & ~F.col("page_id").eqNullSafe(F.col("response_id"))
+    # Only payloads that occur twice need the join; stored first, so that it can split one that a third of the pages share.
+    newest = cut_lineage(known.groupBy("payload_digest").agg(F.max("page_id").alias("response_id"), F.count("*").alias("n"))
+                         .where("n > 1 and response_id is not null").drop("n"))
+    known = known.join(newest, "payload_digest", "left")
+    revisit = (F.col("payload_bytes") >= min_revisit_bytes) & F.col("response_id").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("response_id"))
     head = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.col("payload_bytes").cast("string"), F.lit(END))
     block = F.when(revisit, head).otherwise(F.concat(head, F.col("html")))
     uri = F.coalesce(F.regexp_replace("url", r"[\x00-\x20]", ""), F.lit("about:blank"))
