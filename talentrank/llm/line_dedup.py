@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from talentrank.llm.columns import BLANKS, let, n_words
-from talentrank.session import stored
+from talentrank.session import cut_lineage, stored
 
 MIN_WORDS = 50
 DOC = ["doc_id", "version"]
@@ -61,8 +61,9 @@ def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     shared = spans.groupBy("mark").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a != b").select("mark")
     candidates = spans.join(shared, "mark", "left_semi").select(*DOC, "content", "first", "last")
     start = F.struct(*DOC, "first")
-    earliest = (candidates.groupBy("content").agg(F.min(start).alias("earliest"), F.max(start).alias("latest"))
-                .where("earliest != latest").select("content", "earliest"))
+    # Stored first, so that the join deals both sides anew and can split a passage found very often.
+    earliest = cut_lineage(candidates.groupBy("content").agg(F.min(start).alias("earliest"), F.max(start).alias("latest"))
+                           .where("earliest != latest").select("content", "earliest"))
     return candidates.join(earliest, "content").where(start != F.col("earliest")).select(*DOC, "first", "last")
 
 
