@@ -14,10 +14,10 @@ MIN_AGE, MAX_AGE = 16, 65
 
 # Accepted layouts in priority order: (regex, group of year, month, day).
 _DATE_LAYOUTS = (
-    (r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$", 1, 2, 3),  # year-month-day
-    (r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$", 3, 2, 1),  # day/month/year
-    (r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$", 3, 1, 2),  # month/day/year
-    (r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})$", 3, 2, 1),  # day-month-year
+    (r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\z", 1, 2, 3),  # year-month-day
+    (r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z", 3, 2, 1),  # day/month/year
+    (r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z", 3, 1, 2),  # month/day/year
+    (r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})\z", 3, 2, 1),  # day-month-year
 )
 
 

@@ -18,9 +18,7 @@ def experience_years(col: Column) -> Column:
     The text is lower-cased first; no match or null gives 0.
     """
     digits = F.regexp_extract(F.lower(F.coalesce(col, F.lit(""))), r"(?U)([0-9]+)\s*(?:tahun|years?)", 1)
-    digits = F.regexp_replace(digits, "^0+(?=[0-9])", "")
-    value = F.when(F.length(digits) > 9, F.lit(None)).otherwise(digits.try_cast("int"))
-    return F.coalesce(value, F.lit(0))
+    return F.coalesce(digits.try_cast("int"), F.lit(0))
 
 
 def normalize_salary(col: Column) -> Column:

@@ -40,11 +40,6 @@ def normalize_text(col: Column) -> Column:
     return F.trim(s)
 
 
-def word_tokens(normalized: Column) -> Column:
-    """Tokens of a normalised text: its runs of two or more word characters, in order."""
-    return F.filter(F.split(normalized, " "), lambda t: F.length(t) >= 2)
-
-
 def raw_tokens(text: Column) -> Column:
     """Runs of two or more word characters of any text (no normalisation first)."""
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD_CHAR + "{2,}"), 0)

@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from talentrank.config import TextModelParams
-from talentrank.functions.text import ngram_range, remove_words, word_tokens
+from talentrank.functions.text import ngram_range, raw_tokens, remove_words
 
 
 def document_terms(docs: DataFrame, id_col: str, text_col: str, params: TextModelParams) -> DataFrame:
     """(id, term, count) for every term of every document; documents without a token have no rows."""
-    tokens = remove_words(word_tokens(F.col(text_col)), params.stop_words)
+    tokens = remove_words(raw_tokens(F.lower(F.col(text_col))), params.stop_words)
     grams = docs.select(id_col, F.explode(ngram_range(tokens, params.min_n, params.max_n)).alias("term"))
     return grams.groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("count"))
 

@@ -21,7 +21,8 @@ def shortlist_export_frame(history: DataFrame) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Standard CSV: quotes are doubled, and padding inside values is kept."""
+    df.write.mode("overwrite").csv(path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
 def write_json_lines(df: DataFrame, path: str) -> None:
