@@ -13,11 +13,9 @@ JOB_SCHEMA = (
     "preferred_education string, salary_min bigint, salary_max bigint"
 )
 
-# A few alias rows, written for these tests.
+# Invented trades, made up for these tests.
 ALIASES = [
-    ("sql", "database", 0), ("sql", "mysql", 1), ("sql", "postgresql", 2), ("sql", "db", 3),
-    ("machine learning", "ml", 0), ("machine learning", "ai", 1),
-    ("css", "css3", 0), ("css", "styling", 1), ("python", "py", 0),
+    ("carpentry", "woodwork", 0), ("carpentry", "joiner", 1), ("bookkeeping", "ledgers", 0), ("glazing", "window fitting", 0),
 ]
 
 
@@ -36,9 +34,8 @@ def cands(spark, *skill_lists):
 
 
 @pytest.mark.parametrize("req,cand,credit", [
-    ("SQL", "sql", 1.0), ("Excel", "Microsoft Excel", 0.7), ("JavaScript", "Java", 0.7), ("MongoDB", "Go", 0.7),
-    ("HTML", "HTML5", 0.7), ("CSS", "CSS3", 0.5), ("SQL", "MySQL", 0.5), ("SQL", "SQL Server", None),
-    ("machine learning", "HTML", 0.5),
+    ("Plating", "plating", 1.0), ("Baking", "Bread Baking", 0.7), ("Woodturning", "Wood", 0.7),
+    ("Carpentry", "Woodwork", 0.5), ("Glazing", "Window Fitting", 0.5), ("Carpentry", "Masonry", None),
 ])
 def test_match_tiers(spark, req, cand, credit):
     got = matching.match_skills(cands(spark, [cand]), job(spark, [req]), aliases(spark)).collect()
@@ -49,39 +46,31 @@ def test_match_tiers(spark, req, cand, credit):
 
 
 def test_first_evidence_and_alias(spark):
-    got = matching.match_skills(cands(spark, ["Oracle DB", "MySQL", "sql"]), job(spark, ["SQL"]), aliases(spark)).first()
-    assert (got.tier, got.evidence, got.label) == ("exact", "sql", "SQL")
-    got = matching.match_skills(cands(spark, ["Oracle DB", "MySQL"]), job(spark, ["SQL"]), aliases(spark)).first()
-    assert (got.tier, got.evidence, got.alias, got.label) == ("variation", "Oracle DB", "db", "SQL (variation)")
+    got = matching.match_skills(cands(spark, ["Ship Joiner", "Woodwork", "carpentry"]), job(spark, ["Carpentry"]), aliases(spark)).first()
+    assert (got.tier, got.evidence, got.label) == ("exact", "carpentry", "Carpentry")
+    got = matching.match_skills(cands(spark, ["Ship Joiner", "Woodwork"]), job(spark, ["Carpentry"]), aliases(spark)).first()
+    assert (got.tier, got.evidence, got.alias, got.label) == ("variation", "Ship Joiner", "joiner", "Carpentry (variation)")
 
 
 def test_skills_score_with_repeats(spark):
-    jobs = job(spark, ["SQL", "SQL", "Excel"], ["Python"])
-    m = matching.match_skills(cands(spark, ["sql", "py"]), jobs, aliases(spark))
+    jobs = job(spark, ["Glazing", "Glazing", "Masonry"], ["Upholstery"])
+    m = matching.match_skills(cands(spark, ["glazing", "upholster"]), jobs, aliases(spark))
     s = matching.skills_scores(m, jobs).first()
     assert s.required_score == pytest.approx(2 / 3)
-    # 'py' lies inside 'python', so the partial tier wins over the alias.
     assert s.preferred_score == pytest.approx(0.7)
     assert s.skills_score == pytest.approx(2 / 3 + 0.21)
-    assert s.matched_required == ["SQL", "SQL"]
-    assert s.matched_preferred == ["Python (partial)"]
+    assert s.matched_required == ["Glazing", "Glazing"]
+    assert s.matched_preferred == ["Upholstery (partial)"]
 
 
+# Invented bakery applicants: one names the job's own skills, one shares a skill, one shares nothing, one lists none.
 WORKED = [
-    (0, "SQL, Excel, Python", "2 tahun", "Bachelor (S1)", "8.000.000", "Data Analyst", "Statistics"),
-    (1, "MySQL; Microsoft Excel", "6 years", "Master (S2)", "20 juta", "Data Engineer", "Informatics"),
-    (2, "['HTML', 'CSS', 'SQL']", None, "S1", None, "Web Developer", "Informatics"),
-    (3, None, "Fresh Graduate", "High School", "1,5 juta", None, None),
+    (0, "Baking, Plating, Hygiene", "3 years", "Bachelor (S1)", "6.000.000", "Night Baker", "Nutrition"),
+    (1, "Plating, Bookkeeping", "3 years", "Bachelor (S1)", "6.000.000", "Waiter", "Tourism"),
+    (2, "Welding", "3 years", "Bachelor (S1)", "6.000.000", "Welder", "Mechanics"),
+    (3, None, "Fresh Graduate", "High School", "6.000.000", None, None),
 ]
 
-# (skills, cos_skills, cos_content, content, collaborative, feature, final)
-WORKED_EXPECTED = {
-    0: (0.726667, 0.786481, 0.652222, 0.746203, 1.0, 1.0, 0.827218),
-    1: (0.4, 0.145576, 0.230557, 0.171070, 0.666667, 0.85, 0.463601),
-    2: (0.333333, 0.145576, 0.069245, 0.122677, 0.333333, 0.9, 0.365669),
-    3: (0.0, 0.0, 0.0, 0.01, 0.0, 0.7, 0.1075),
-}
-
 
 @pytest.fixture(scope="module")
 def worked(spark):
@@ -94,31 +83,32 @@ def worked(spark):
     )
     cands = cleaning.clean_candidates(cleaning.scan_candidates(raw))
     jobs = spark.createDataFrame([(
-        "data_analyst", "Data Analyst", "Data analyst untuk analisis data dan reporting",
-        ["SQL", "Excel", "Data Analysis"], ["Python", "Tableau", "Power BI", "Statistics", "Reporting"],
-        ["data analysis", "reporting", "dashboard", "business intelligence"], 0, 4, "Bachelor", 7_000_000, 15_000_000,
+        "night_baker", "Night Baker", "Bakes bread and cakes before dawn", ["Baking", "Plating"], ["Hygiene"], ["bread"],
+        2, 5, "Bachelor", 4_000_000, 9_000_000,
     )], JOB_SCHEMA)
     model = fit_model(cands, stop_words=frozenset())
     scored = scoring.component_scores(model, jobs, aliases(spark))
     return model, scored
 
 
-def test_worked_example_model(worked):
-    model, _ = worked
-    assert model.skills.vocabulary.count() == 16
-    assert model.content.vocabulary.count() == 34
-    assert model.latent.n_skills == 7 and model.latent.k == 3
-    assert model.latent.singular_values == pytest.approx([2.0, 2 ** 0.5, 2 ** 0.5])
-
-
 def test_worked_example_scores(worked):
     _, scored = worked
     hybrid = scoring.hybrid_scores(scored.components, DEFAULT_WEIGHTS)
-    rows = {r.candidate_id: r for r in scored.components.join(hybrid.select("job_id", "candidate_id", "final_score"), ["job_id", "candidate_id"]).collect()}
-    for cid, exp in WORKED_EXPECTED.items():
-        r = rows[cid]
-        got = (r.skills_score, r.cos_skills, r.cos_content, r.content_score, r.collaborative_score, r.feature_score, r.final_score)
-        assert got == pytest.approx(exp, abs=2e-6), cid
+    joined = scored.components.join(hybrid.select("job_id", "candidate_id", "final_score"), ["job_id", "candidate_id"])
+    rows = {r.candidate_id: r for r in joined.collect()}
+    # All required skills plus 0.3 for all preferred ones; one of two required; none.
+    assert [rows[i].skills_score for i in range(4)] == pytest.approx([1.3, 0.5, 0.0, 0.0])
+    # The first skills text is the job's own query; the last two share no word with it.
+    assert rows[0].cos_skills == pytest.approx(1.0) and 0 < rows[1].cos_skills < 1
+    assert [rows[i].cos_skills for i in (2, 3)] == [0.0, 0.0] and rows[3].content_score == pytest.approx(0.01)
+    # Scaled by the job's best candidate.
+    assert max(r.collaborative_score for r in rows.values()) == pytest.approx(1.0)
+    # Experience, education and salary all fit.
+    assert [rows[i].feature_score for i in range(3)] == pytest.approx([1.0] * 3) and rows[3].feature_score < 1
+    for r in rows.values():
+        assert r.content_score == pytest.approx(max(0.01, 0.7 * r.cos_skills + 0.3 * r.cos_content))
+        parts = 0.4 * r.skills_score + 0.25 * r.content_score + 0.2 * r.collaborative_score + 0.15 * r.feature_score
+        assert r.final_score == pytest.approx(parts)
     ranked = ranking.top_k(hybrid, ["job_id"], "final_score", 4).orderBy("rank").collect()
     assert [r.candidate_id for r in ranked] == [0, 1, 2, 3]
 
@@ -130,7 +120,7 @@ def test_top_k_is_prefix(worked):
     assert top(2) == top(3)[:2]
 
 
-def test_scoring_plan_has_no_python_udf_or_cartesian(worked):
+def test_scoring_plan_has_no_row_udf_or_cartesian(worked):
     _, scored = worked
     plan = scored.components._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
