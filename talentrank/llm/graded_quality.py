@@ -101,18 +101,21 @@ def fit(texts: list[np.ndarray], grades: np.ndarray, rounds: int = 300, rate: fl
     return GradeModel(at[:HASHED].astype(np.float32), np.cumsum(np.append(at[HASHED], np.exp(at[HASHED + 1:]))))
 
 
-def train(rated: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> GradeModel | None:
-    """A model from rows of (doc_id, text, grade); None without at least two grades.
+def train(docs: DataFrame, ratings: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> GradeModel | None:
+    """A model from texts (doc_id, text) and their ratings (doc_id, grade); None without at least two grades.
 
     Reads up to `sample_texts` texts per grade, those with the smallest id
-    hashes.  Rows without a grade or text are left out.
+    hashes.  The sample is drawn from the ratings alone, so only its texts are
+    moved.  Rows without a grade or text are left out.
     """
     by_hash = Window.partitionBy("grade").orderBy(F.xxhash64("doc_id"), "doc_id")
+    sample = (ratings.where("grade is not null and doc_id is not null").select("doc_id", F.col("grade").cast("int").alias("grade"))
+              .withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= sample_texts).drop("place"))
     room = F.greatest(F.length("text") - 8 * SAMPLE_WORDS, F.lit(0)) + 1
     piece = F.substring("text", (F.pmod(F.xxhash64("doc_id"), room) + 1).cast("int"), F.lit(8 * SAMPLE_WORDS))
-    drawn = (rated.where("grade is not null and text is not null")
-             .select("doc_id", F.col("grade").cast("int").alias("grade"), piece.alias("text"))
-             .withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= sample_texts).drop("place"))
+    # At most `sample_texts` ids per grade are broadcast.
+    drawn = (docs.where("text is not null").select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+             .select("doc_id", "grade", piece.alias("text")))
 
     @F.pandas_udf("array<int>")
     def hashed(texts: pd.Series) -> pd.Series:

@@ -76,4 +76,4 @@ def grade_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected grade of every document and whether it is good enough to keep, learned from the rated ones."""
     docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
     rating = labels.select("doc_id", graded_quality.grade(F.col("quality"), F.col("toxic")).alias("grade"))
-    return graded_quality.score(docs, graded_quality.train(docs.select("doc_id", "text").join(rating, "doc_id")))
+    return graded_quality.score(docs, graded_quality.train(docs, rating))

@@ -137,7 +137,7 @@ def test_grades_are_ordered(spark):
     # Made-up ratings: one telling word per grade among neutral ones.
     rows = [(i, " ".join([*rng.choices("abcdefghijklmnop", k=12), ["awful", "dull", "fine"][i % 3]]), i % 3) for i in range(300)]
     docs = spark.createDataFrame([*rows, (900, None, None), (901, "", 2)], "doc_id long, text string, grade int")
-    model = graded_quality.train(docs)
+    model = graded_quality.train(docs, docs)
     assert (model.thresholds[1:] > model.thresholds[:-1]).all()
     out = {r.doc_id: r for r in graded_quality.score(docs, model).collect()}
     assert sum(round(out[i].expected_grade) == g for i, _, g in rows) > 290
