@@ -53,9 +53,8 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages as WARC archives, read every record back, and report its type, payload size and digest."""
-    folder = run_folder(spark, "warc")
-    index = warc.write_archives(table(spark, data_dir, "pages"), folder)
-    read = warc.read_records(spark, folder, index, with_payload=False)
+    index = warc.write_archives(table(spark, data_dir, "pages"), run_folder(spark, "warc"))
+    read = warc.read_records(index, with_payload=False)
     return read.select(warc.page_id(F.col("record_id")).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
                        warc.page_id(F.col("refers_to")).alias("refers_to"))
 

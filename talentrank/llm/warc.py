@@ -1,21 +1,25 @@
 """WARC archives with an index: write once, then read back only the byte ranges asked for.
 
-The index is written first.  It has the archive, offset, length, URL and payload
-digest of every record, computed from the records' sizes before any archive
-exists.  Archives are written by Spark's text writer with the blank lines that
-end a WARC record as its separator, so they can lie in any store Spark writes to.
-Readers sort the selected ranges by place and fetch neighbours in one read.
+Every reader starts from the index, which has the archive, offset, length, URL
+and payload digest of every record.  Each record is a gzip member of its own, so
+a byte range is enough to read it.  A task writes its records to archives with
+names of their own and returns their index rows: the index names only archives of
+tasks that finished, so a task that ran twice does no harm.  Readers sort the
+selected ranges by place and fetch neighbours in one read.
 """
 
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentrank.session import cut_lineage
@@ -23,7 +27,8 @@ from talentrank.session import cut_lineage
 END = "\r\n\r\n"
 ARCHIVE_BYTES = 64 << 20
 GAP = 64 << 10  # bytes between two records that are read along rather than skipped
-READ = 8 << 20  # bytes fetched at once
+READ = 4 << 20  # bytes fetched at once
+INDEX = "path string, offset long, length long, page_id long, url string, payload_digest string"
 RECORD = "record_id string, record_type string, refers_to string, payload_bytes long, payload_digest string, payload binary"
 
 
@@ -39,7 +44,7 @@ def _name(page_id: Column) -> Column:
 
 
 def records(pages: DataFrame, date: str, min_revisit_bytes: int = 0) -> DataFrame:
-    """One WARC record per page: page_id, url, payload_digest, `record` text and its `length` in bytes with the end mark.
+    """One WARC record per page: page_id, url, payload_digest and the bytes of the `record`.
 
     Of pages with equal payloads the one with the largest page_id is a response
     and the others are revisits of it; payloads under `min_revisit_bytes` are
@@ -51,7 +56,7 @@ def records(pages: DataFrame, date: str, min_revisit_bytes: int = 0) -> DataFram
     # Only payloads that occur twice need the join; stored first, so that it can split one that a third of the pages share.
     newest = cut_lineage(known.groupBy("payload_digest").agg(F.max("page_id").alias("response_id"), F.count("*").alias("n"))
                          .where("n > 1 and response_id is not null").drop("n"))
-    known = known.join(newest, "payload_digest", "left")
+    known = known.join(newest.hint("shuffle_hash"), "payload_digest", "left")
     revisit = (F.col("payload_bytes") >= min_revisit_bytes) & F.col("response_id").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("response_id"))
     head = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.col("payload_bytes").cast("string"), F.lit(END))
     block = F.when(revisit, head).otherwise(F.concat(head, F.col("html")))
@@ -66,32 +71,55 @@ def records(pages: DataFrame, date: str, min_revisit_bytes: int = 0) -> DataFram
         F.when(revisit, F.concat(F.lit("WARC-Refers-To: <"), _name(F.col("response_id")), F.lit(">"))),
         F.when(revisit, F.lit("WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),
         F.lit("Content-Type: application/http; msgtype=response"),
-        F.concat(F.lit("Content-Length: "), F.octet_length("block").cast("string"), F.lit(END), F.col("block")))
-    return (known.withColumn("block", block).select("page_id", "url", "payload_digest", record.alias("record"))
-            .withColumn("length", F.octet_length("record").cast("long") + len(END)))
+        F.concat(F.lit("Content-Length: "), F.octet_length("block").cast("string"), F.lit(END), F.col("block"), F.lit(END)))
+    return known.withColumn("block", block).select(F.col("page_id").cast("long").alias("page_id"), "url", "payload_digest", record.cast("binary").alias("record"))
+
+
+def _store(path: str) -> tuple[fs.FileSystem, str]:
+    """The store that holds a path or URI, and the path within it."""
+    return fs.FileSystem.from_uri("file:///" + path.removeprefix("file:").lstrip("/") if path.startswith("file:") else path)
 
 
 def write_archives(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:00Z", archive_bytes: int = ARCHIVE_BYTES) -> DataFrame:
     """Write `pages` (page_id, url, html) as WARC archives below the new folder `folder`, and return the index.
 
     A null html is an empty payload.  Repeated pages are records of their own.
+    An archive is closed once it has `archive_bytes` or more.
     """
-    spark = pages.sparkSession
-    total = pages.agg(F.sum(F.octet_length("html") + 500)).first()[0] or 0
-    archives = int(total // archive_bytes) + 1
-    order = ["page_id", "url", "payload_digest"]
-    upto = F.sum("length").over(Window.partitionBy("archive").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
-    placed = records(pages, date).withColumn("archive", F.pmod(F.xxhash64("page_id", "url"), F.lit(archives)))
-    (placed.withColumn("offset", upto - F.col("length"))
-     .select("archive", "offset", "length", "page_id", "url", "payload_digest").write.parquet(f"{folder}/index"))
-    # The index holds because the writer keeps this order within each archive.
-    (placed.repartition("archive").sortWithinPartitions("archive", *order).select("archive", "record").write.partitionBy("archive").option("lineSep", END).text(f"{folder}/archives"))
-    return spark.read.parquet(f"{folder}/index")
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, inner = _store(f"{folder}/archives")
+        store.create_dir(inner, recursive=True)
+        file = None
+        try:
+            for batch in batches:
+                paths, offsets, lengths = [], [], []
+                for record in batch["record"]:
+                    if file is None:
+                        name, offset = f"{uuid.uuid4().hex}.warc.gz", 0
+                        file = store.open_output_stream(f"{inner}/{name}", compression=None)
+                    member = gzip.compress(record.as_buffer(), mtime=0)
+                    file.write(member)
+                    paths.append(f"{folder}/archives/{name}")
+                    offsets.append(offset)
+                    lengths.append(len(member))
+                    offset += len(member)
+                    if offset >= archive_bytes:
+                        file.close()
+                        file = None
+                yield pa.RecordBatch.from_pydict({
+                    "path": pa.array(paths, pa.string()), "offset": pa.array(offsets, pa.int64()), "length": pa.array(lengths, pa.int64()),
+                    "page_id": batch["page_id"], "url": batch["url"], "payload_digest": batch["payload_digest"]})
+        finally:
+            if file is not None:
+                file.close()
+
+    records(pages, date).mapInArrow(write, INDEX).write.parquet(f"{folder}/index")
+    return pages.sparkSession.read.parquet(f"{folder}/index")
 
 
 def _parse(raw: bytes, with_payload: bool) -> tuple:
-    """The fields of RECORD from the bytes of one record."""
-    head, _, block = raw[:-len(END)].partition(END.encode())
+    """The fields of RECORD from the gzip member of one record."""
+    head, _, block = gzip.decompress(raw)[:-len(END)].partition(END.encode())
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     http, _, payload = block.partition(END.encode())
     kind, digest = fields["WARC-Type"], fields["WARC-Payload-Digest"].removeprefix("sha1:")
@@ -119,20 +147,16 @@ def _ranges(places: pd.DataFrame) -> Iterator[pd.DataFrame]:
         yield places.iloc[first:]
 
 
-def read_records(spark: SparkSession, folder: str, selected: DataFrame, with_payload: bool = True) -> DataFrame:
-    """The records that `selected`, rows of the index, points to; a response is checked against its digest."""
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{folder}/archives").select("path")
-             .withColumn("archive", F.regexp_extract("path", r"archive=(\d+)", 1).cast("long")))
+def read_records(selected: DataFrame, with_payload: bool = True) -> DataFrame:
+    """The records that `selected`, rows of an index, points to; a response is checked against its digest."""
     # A task reads a stretch of one archive in order.
-    places = (selected.select("archive", "offset", "length").join(files, "archive")
-              .withColumn("stretch", F.floor(F.col("offset") / READ))
+    places = (selected.select("path", "offset", "length").withColumn("stretch", F.floor(F.col("offset") / READ))
               .repartition("path", "stretch").sortWithinPartitions("path", "offset").select("path", "offset", "length"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for near in _ranges(batch):
-                path = near["path"].iloc[0]
-                store, inner = fs.FileSystem.from_uri(path.replace("file:/", "file:///", 1) if not path.startswith("file://") else path)
+                store, inner = _store(near["path"].iloc[0])
                 begin = int(near["offset"].iloc[0])
                 with store.open_input_file(inner) as file:
                     file.seek(begin)

@@ -1,8 +1,10 @@
 """The other corpus operators on small made-up rows: brute force, round trips and held-out accuracy."""
 
 import base64
+import gzip
 import hashlib
 import json
+import pathlib
 import random
 import re
 from collections import Counter
@@ -98,14 +100,17 @@ def test_archives_read_back_exactly(spark, scratch_dir):
     html = ["<p>é\r\n\r\n</p>", "same", "same", None, "", "x" * 200_000, "same"]
     rows = [(i, f"http://example.org/{i}" if i else None, h) for i, h in enumerate(html)]
     index = warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), f"file://{scratch_dir}/warc", archive_bytes=1000)
-    got = {r.record_id: r for r in warc.read_records(spark, f"file://{scratch_dir}/warc", index).collect()}
+    got = {r.record_id: r for r in warc.read_records(index).collect()}
     for i, h in enumerate(html):
         r, raw = got[f"urn:page:{i}"], (h or "").encode()
         assert (r.payload_bytes, r.payload_digest) == (len(raw), base64.b32encode(hashlib.sha1(raw).digest()).decode())
         newest = max(k for k, other in enumerate(html) if (other or "") == (h or ""))
         assert (r.record_type, r.refers_to) == (("response", None) if newest == i else ("revisit", f"urn:page:{newest}"))
         assert r.payload is None if newest != i else bytes(r.payload) == raw
-    assert warc.read_records(spark, f"file://{scratch_dir}/warc", index.where("page_id = 5")).count() == 1
+    assert warc.read_records(index.where("page_id = 5")).count() == 1
+    # Any gzip reader can read an archive whole.
+    whole = b"".join(gzip.decompress(p.read_bytes()) for p in pathlib.Path(scratch_dir, "warc", "archives").glob("*.warc.gz"))
+    assert whole.count(b"WARC/1.1\r\n") == len(html)
 
 
 def test_language_of_unseen_texts(spark):
