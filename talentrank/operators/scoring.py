@@ -19,6 +19,7 @@ from talentrank.functions.numbers import percent_1dp
 from talentrank.operators import features, latent, matching, ranking
 from talentrank.operators.jobs import job_documents, job_skill_elements
 from talentrank.operators.text_model import cosine
+from talentrank.session import cut_lineage
 
 CONTENT_FLOOR = 0.01
 COMPONENTS = ("skills_score", "content_score", "collaborative_score", "feature_score")
@@ -150,9 +151,11 @@ def hybrid_scores(components: DataFrame, weights: Weights) -> DataFrame:
 def dress(ranked: DataFrame, candidates: DataFrame, matches: DataFrame) -> DataFrame:
     """Profile fields, cut matched labels and one-decimal percentages for ranked rows.
 
-    Only the short ranked list is dressed: it is broadcast to the candidate
-    table and to the match table, so neither of those moves.
+    Only the short ranked list is dressed: it is stored first, so that the
+    ranking behind it runs once, and is then broadcast to the candidate table
+    and to the match table, so neither of those moves.
     """
+    ranked = cut_lineage(ranked)
     keys = ranked.select("job_id", "candidate_id").distinct()
     profile = candidates.join(F.broadcast(ranked.select("candidate_id").distinct()), "candidate_id").select(
         "candidate_id", F.col("full_name").alias("name"), "email", "phone", "desired_position", "education", "major",

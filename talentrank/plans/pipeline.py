@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentrank.config import DEFAULT_AS_OF, DEFAULT_TOP_K, DEFAULT_WEIGHTS, Weights
-from talentrank.operators import insights, intake, latent, ranking, scoring
+from talentrank.operators import insights, intake, latent, scoring
 from talentrank.operators import requests as req
 from talentrank.operators.cleaning import clean_candidates
 from talentrank.plans import inputs
 from talentrank.plans.model import Model, fit_model
+from talentrank.plans.model_jobs import ranked_rows
 from talentrank.session import cut_lineage, run_folder
 from talentrank.sources import exports, model_store
 
@@ -43,13 +44,18 @@ def model_summary_frame(model: Model, n_jobs: int) -> DataFrame:
     )
 
 
-def rank_all_jobs(model: Model, jobs: DataFrame, aliases: DataFrame, k: int = DEFAULT_TOP_K,
-                  weights: Weights = DEFAULT_WEIGHTS) -> DataFrame:
-    """Top k of every job, dressed (profile, cut labels, percentages)."""
-    scored = scoring.component_scores(model, jobs, aliases)
-    hybrid = scoring.hybrid_scores(scored.components, weights)
-    top = ranking.top_k(hybrid, ["job_id"], "final_score", k).withColumn("rank", F.col("rank").cast("int"))
-    return scoring.dress(top, model.candidates, scored.skill_matches)
+class UnknownJobError(LookupError):
+    """Raised when a job to rank is not in the stored model."""
+
+
+def rank_stored_job(spark: SparkSession, model_dir: str, job_id: str, k: int = DEFAULT_TOP_K,
+                    weights: Weights = DEFAULT_WEIGHTS) -> DataFrame:
+    """Top k candidates of one job, dressed, from the tables of a stored model alone."""
+    model, jobs, aliases = model_store.load_model(spark, model_dir)
+    chosen = jobs.where(F.col("job_id") == job_id)
+    if chosen.isEmpty():
+        raise UnknownJobError(f"no job {job_id!r} in the model at {model_dir}")
+    return ranked_rows(model, chosen, aliases, k, weights)
 
 
 @dataclass
@@ -64,22 +70,22 @@ def train(spark: SparkSession, data_dir: str, folder: str | None = None, k: int
     """Clean, fit, store, evaluate and rank; every step's table is written under `folder`."""
     folder = folder or run_folder(spark, "train")
     cleaned = clean_candidates(inputs.applicants(spark, data_dir), as_of)
-    cleaned.write.mode("overwrite").parquet(os.path.join(folder, "cleaned_candidates"))
+    cleaned.write.parquet(os.path.join(folder, "cleaned_candidates"))
     cands = spark.read.parquet(os.path.join(folder, "cleaned_candidates"))
     jobs = inputs.jobs(spark, data_dir)
     aliases = inputs.aliases(spark, data_dir)
     model = fit_model(cands)
-    model_dir = model_store.save_model(model, jobs, os.path.join(folder, "model"))
-    model, jobs = model_store.load_model(spark, model_dir)
+    model_dir = model_store.save_model(model, jobs, aliases, os.path.join(folder, "model"))
+    model, jobs, aliases = model_store.load_model(spark, model_dir)
     reports = os.path.join(folder, "reports")
-    insights.pool_stats(model.candidates).write.mode("overwrite").parquet(os.path.join(reports, "pool_stats"))
-    model_summary_frame(model, jobs.count()).write.mode("overwrite").parquet(os.path.join(reports, "model_summary"))
-    insights.skill_coverage(model.candidates, jobs).write.mode("overwrite").parquet(os.path.join(reports, "skill_coverage"))
-    ranked = rank_all_jobs(model, jobs, aliases, k)
-    ranked.write.mode("overwrite").parquet(os.path.join(folder, "shortlists"))
+    insights.pool_stats(model.candidates).write.parquet(os.path.join(reports, "pool_stats"))
+    model_summary_frame(model, jobs.count()).write.parquet(os.path.join(reports, "model_summary"))
+    insights.skill_coverage(model.candidates, jobs).write.parquet(os.path.join(reports, "skill_coverage"))
+    ranked = ranked_rows(model, jobs, aliases, k)
+    ranked.write.parquet(os.path.join(folder, "shortlists"))
     shortlists = spark.read.parquet(os.path.join(folder, "shortlists"))
     gaps = shortlisted_gaps(shortlists, model.candidates, jobs, aliases)
-    gaps.write.mode("overwrite").parquet(os.path.join(reports, "skill_gaps"))
+    gaps.write.parquet(os.path.join(reports, "skill_gaps"))
     return TrainRun(folder, model, shortlists)
 
 
@@ -103,8 +109,8 @@ def load_and_recommend(spark: SparkSession, data_dir: str, model_dir: str | None
     """
     if model_dir is None:
         model_dir = train(spark, data_dir).folder + "/model"
-    model, jobs = model_store.load_model(spark, model_dir)
-    ranked = rank_all_jobs(model, jobs, inputs.aliases(spark, data_dir))
+    model, jobs, aliases = model_store.load_model(spark, model_dir)
+    ranked = ranked_rows(model, jobs, aliases)
     return ranked.select("job_id", "rank", "candidate_id", "final_score")
 
 
@@ -112,19 +118,20 @@ def save_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and store a model; returns the stored tables and their row counts."""
     folder = run_folder(spark, "model")
     model = fit_model(inputs.candidates(spark, data_dir))
-    model_store.save_model(model, inputs.jobs(spark, data_dir), folder)
+    model_store.save_model(model, inputs.jobs(spark, data_dir), inputs.aliases(spark, data_dir), folder)
     return model_store.stored_table_sizes(spark, folder)
 
 
 def load_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a model, restore it, and report the restored tables and row counts."""
     folder = run_folder(spark, "model")
-    model_store.save_model(fit_model(inputs.candidates(spark, data_dir)), inputs.jobs(spark, data_dir), folder)
-    model, jobs = model_store.load_model(spark, folder)
+    model_store.save_model(fit_model(inputs.candidates(spark, data_dir)), inputs.jobs(spark, data_dir),
+                           inputs.aliases(spark, data_dir), folder)
+    model, jobs, aliases = model_store.load_model(spark, folder)
     rows = [
         ("candidates", model.candidates.count()), ("skills_vocabulary", model.skills.vocabulary.count()),
         ("content_vocabulary", model.content.vocabulary.count()), ("skill_factors", model.latent.skill_factors.count()),
-        ("jobs", jobs.count()),
+        ("jobs", jobs.count()), ("aliases", aliases.count()),
     ]
     return spark.createDataFrame(rows, "table string, rows bigint")
 
@@ -154,9 +161,9 @@ def import_batch(spark: SparkSession, applicants: DataFrame, intake_rows: DataFr
     accepted = checked.join(kept.select(*intake.ROW_KEY), intake.ROW_KEY, "left_semi")
     start = applicants.agg(F.max("candidate_id")).first()[0] or 0
     new_rows = intake.as_candidate_rows(intake.assign_ids(intake.intake_features(accepted, as_of), start))
-    pool.unionByName(new_rows).write.mode("overwrite").parquet(os.path.join(folder, "pool"))
-    intake.failure_reasons(checked, kept, known).write.mode("overwrite").parquet(os.path.join(folder, "quarantine"))
-    intake.import_counts(checked, kept).write.mode("overwrite").parquet(os.path.join(folder, "import_counts"))
+    pool.unionByName(new_rows).write.parquet(os.path.join(folder, "pool"))
+    intake.failure_reasons(checked, kept, known).write.parquet(os.path.join(folder, "quarantine"))
+    intake.import_counts(checked, kept).write.parquet(os.path.join(folder, "import_counts"))
     return ImportRun(
         spark.read.parquet(os.path.join(folder, "import_counts")),
         spark.read.parquet(os.path.join(folder, "pool")),
@@ -164,10 +171,10 @@ def import_batch(spark: SparkSession, applicants: DataFrame, intake_rows: DataFr
     )
 
 
-def refit_after_import(run: ImportRun, jobs: DataFrame, folder: str) -> Model:
+def refit_after_import(run: ImportRun, jobs: DataFrame, aliases: DataFrame, folder: str) -> Model:
     """Refit every model once on the grown pool and store it."""
     model = fit_model(run.pool)
-    model_store.save_model(model, jobs, os.path.join(folder, "model"))
+    model_store.save_model(model, jobs, aliases, os.path.join(folder, "model"))
     return model_store.load_model(run.pool.sparkSession, os.path.join(folder, "model"))[0]
 
 
@@ -176,7 +183,7 @@ def import_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     refit the models once, and report accepted and failed rows per upload."""
     folder = run_folder(spark, "import")
     run = import_batch(spark, inputs.applicants(spark, data_dir), inputs.table(spark, data_dir, "intake_rows"), folder)
-    refit_after_import(run, inputs.jobs(spark, data_dir), folder)
+    refit_after_import(run, inputs.jobs(spark, data_dir), inputs.aliases(spark, data_dir), folder)
     return run.counts
 
 
@@ -186,7 +193,7 @@ def refresh_models(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "refresh")
     run = import_batch(spark, inputs.applicants(spark, data_dir), inputs.table(spark, data_dir, "intake_rows"), folder)
     jobs = inputs.jobs(spark, data_dir)
-    model = refit_after_import(run, jobs, folder)
+    model = refit_after_import(run, jobs, inputs.aliases(spark, data_dir), folder)
     return model_summary_frame(model, jobs.count())
 
 
@@ -195,8 +202,9 @@ def import_and_rerank(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "import-rerank")
     run = import_batch(spark, inputs.applicants(spark, data_dir), inputs.table(spark, data_dir, "intake_rows"), folder)
     jobs = inputs.jobs(spark, data_dir)
-    model = refit_after_import(run, jobs, folder)
-    return rank_all_jobs(model, jobs, inputs.aliases(spark, data_dir)).select(*RESULT_COLUMNS)
+    aliases = inputs.aliases(spark, data_dir)
+    model = refit_after_import(run, jobs, aliases, folder)
+    return ranked_rows(model, jobs, aliases).select(*RESULT_COLUMNS)
 
 
 def _history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Model]:
@@ -222,5 +230,5 @@ def shortlist_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One text report per shortlisted job: requirements, a block per candidate, summary figures."""
     from talentrank.operators.reports import shortlist_reports
 
-    history, _ = _history(spark, data_dir)
-    return shortlist_reports(history, inputs.jobs(spark, data_dir))
+    history, model = _history(spark, data_dir)
+    return shortlist_reports(history, inputs.jobs(spark, data_dir), model.candidates)

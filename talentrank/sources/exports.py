@@ -22,11 +22,11 @@ def shortlist_export_frame(history: DataFrame) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Standard CSV: quotes are doubled, and padding inside values is kept."""
-    df.write.mode("overwrite").csv(path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    df.write.csv(path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
 def write_json_lines(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("ignoreNullFields", False).json(path)
+    df.write.option("ignoreNullFields", False).json(path)
 
 
 def export_recommendations(history: DataFrame, out_dir: str) -> DataFrame:

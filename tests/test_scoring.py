@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from talentrank.config import DEFAULT_WEIGHTS
-from talentrank.operators import cleaning, matching, ranking, scoring
+from talentrank.operators import cleaning, matching, ranking, reports, scoring
+from talentrank.plans import pipeline
 from talentrank.plans.model import fit_model
+from talentrank.sources import model_store
 
 JOB_SCHEMA = (
     "job_id string, title string, description string, required_skills array<string>, "
@@ -125,3 +127,27 @@ def test_scoring_plan_has_no_row_udf_or_cartesian(worked):
     plan = scored.components._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan
+
+
+def test_stored_model_ranks_one_job(spark, worked, scratch_dir):
+    model, scored = worked
+    row = ("night_baker", "Night Baker", "Bakes bread and cakes before dawn", ["Baking", "Plating"], ["Hygiene"], ["bread"],
+           2, 5, "Bachelor", 4_000_000, 9_000_000)
+    jobs = spark.createDataFrame([row, ("other", *row[1:])], JOB_SCHEMA)
+    folder = model_store.save_model(model, jobs, aliases(spark), f"{scratch_dir}/model")
+    top = pipeline.rank_stored_job(spark, folder, "night_baker", 2)
+    # The ranking is stored before profiles are added, so showing it scores nothing again.
+    assert "MapInPandas" not in top._jdf.queryExecution().executedPlan().toString()
+    rows = top.orderBy("rank").collect()
+    assert [(r.job_id, r.rank, r.candidate_id, r.name) for r in rows] == [
+        ("night_baker", 1, 0, "Candidate 0"), ("night_baker", 2, 1, "Candidate 1")]
+    finals = {r.candidate_id: r.final_score for r in scoring.hybrid_scores(scored.components, DEFAULT_WEIGHTS).collect()}
+    assert [r.final_score for r in rows] == pytest.approx([100 * finals[0], 100 * finals[1]], abs=0.051)
+    with pytest.raises(pipeline.UnknownJobError):
+        pipeline.rank_stored_job(spark, folder, "Night_Baker")
+
+    report = reports.shortlist_reports(top, jobs, model.candidates).collect()
+    assert [r.job_id for r in report] == ["night_baker"]
+    for part in ("Bakes bread and cakes before dawn", "Salary: Rp 4.0M to Rp 9.0M", "wants Waiter, studied Tourism",
+                 "average matched skills 2.0"):
+        assert part in report[0].report
