@@ -28,6 +28,7 @@ END = "\r\n\r\n"
 ARCHIVE_BYTES = 64 << 20
 GAP = 64 << 10  # bytes between two records that are read along rather than skipped
 READ = 4 << 20  # bytes fetched at once
+TASK = 32 << 20  # bytes of archives that a task reads, about
 INDEX = "path string, offset long, length long, page_id long, url string, payload_digest string"
 RECORD = "record_id string, record_type string, refers_to string, payload_bytes long, payload_digest string, payload binary"
 
@@ -149,9 +150,10 @@ def _ranges(places: pd.DataFrame) -> Iterator[pd.DataFrame]:
 
 def read_records(selected: DataFrame, with_payload: bool = True) -> DataFrame:
     """The records that `selected`, rows of an index, points to; a response is checked against its digest."""
-    # A task reads a stretch of one archive in order.
+    # A task reads stretches of archives in order.  Their number follows the bytes to read: index rows say little about them.
+    tasks = (selected.agg(F.sum("length")).first()[0] or 0) // TASK + 1
     places = (selected.select("path", "offset", "length").withColumn("stretch", F.floor(F.col("offset") / READ))
-              .repartition("path", "stretch").sortWithinPartitions("path", "offset").select("path", "offset", "length"))
+              .repartition(tasks, "path", "stretch").sortWithinPartitions("path", "offset").select("path", "offset", "length"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
