@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 HASHED = 1 << 18
 SAMPLE_TEXTS = 3000  # rated texts per grade that the fit reads
+DRAWS = 1 << 40  # places in the order in which rated texts are drawn
 SAMPLE_WORDS = 4000  # words of a rated text that the fit reads, from a place given by its id
 LEAST_TEXTS = 5  # sampled texts that must share a word before it gets a weight
 SURFACE = 8  # features of a text's form, beside its words
@@ -106,11 +107,15 @@ def train(docs: DataFrame, ratings: DataFrame, sample_texts: int = SAMPLE_TEXTS)
 
     Reads up to `sample_texts` texts per grade, those with the smallest id
     hashes.  The sample is drawn from the ratings alone, so only its texts are
-    moved.  Rows without a grade or text are left out.
+    moved.  Rows without a grade or text are left out; repeated ratings are one.
     """
-    by_hash = Window.partitionBy("grade").orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = (ratings.where("grade is not null and doc_id is not null").select("doc_id", F.col("grade").cast("int").alias("grade"))
-              .withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= sample_texts).drop("place"))
+    by_hash = Window.partitionBy("grade").orderBy("draw", "doc_id")
+    rated = (ratings.where("grade is not null and doc_id is not null")
+             .select("doc_id", F.col("grade").cast("int").alias("grade"), F.pmod(F.xxhash64("doc_id"), F.lit(DRAWS)).alias("draw")).distinct())
+    # Twice the wanted share of a grade's draws holds the sample, so one task never ranks a whole grade.  There are few grades.
+    share = rated.groupBy("grade").agg((2.0 * DRAWS * sample_texts / F.count("*")).alias("upto"))
+    sample = (rated.join(F.broadcast(share), "grade").where("draw < upto").select("doc_id", "grade", "draw")
+              .withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= sample_texts).drop("place", "draw"))
     room = F.greatest(F.length("text") - 8 * SAMPLE_WORDS, F.lit(0)) + 1
     piece = F.substring("text", (F.pmod(F.xxhash64("doc_id"), room) + 1).cast("int"), F.lit(8 * SAMPLE_WORDS))
     # At most `sample_texts` ids per grade are broadcast.
