@@ -30,6 +30,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from talentrank.llm.rows import numbered
+
 MAX_EDITS = 0.125  # of an item's words
 MIN_ITEM_WORDS = 8
 TABLES = 16
@@ -191,6 +193,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of `docs` that hold no benchmark passage, unchanged; rows without a doc_id are judged together."""
-    found = find_passages(docs, benchmark).select(F.col("doc_id").alias("_found")).distinct()
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("_found")), "left_anti")
+    """The rows of `docs` that hold no benchmark passage, unchanged; every row is judged by its own text."""
+    rows = numbered(docs)
+    found = find_passages(rows.select(F.col("row").alias("doc_id"), "doc.text"), benchmark).select(F.col("doc_id").alias("row")).distinct()
+    return rows.join(found, "row", "left_anti").select("doc.*")

@@ -92,13 +92,15 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     Texts of fewer than `min_words` words, null and empty texts stay as they
     are.  Rows that repeat both doc_id and text are one document and get the
     same text.  A copy of a whole earlier document ends with an empty text.
+    A column `removed_words` of `docs` is replaced.
     """
-    runs = _runs(repeated_spans(docs.select("doc_id", "text"), min_words)).select(
-        F.col("doc_id").alias("_run_doc"), F.col("version").alias("_run_version"), F.col("runs").alias("_runs"))
-    lines = F.split("text", "\n")
-    joined = (docs.withColumn("_version", F.xxhash64("text"))
-              .join(runs, F.col("doc_id").eqNullSafe(F.col("_run_doc")) & (F.col("_version") == F.col("_run_version")), "left")
-              .withColumn("_kept", F.when(F.col("_runs").isNotNull(), F.array_join(let(lines, lambda x: _without(F.col("_runs"), x)), "\n"))))
-    removed = F.when(F.col("_kept").isNotNull(), n_words(F.col("text")) - n_words(F.col("_kept"))).otherwise(F.lit(0))
-    text = F.coalesce("_kept", "text")
-    return joined.select(*[text.alias(c) if c == "text" else F.col(c) for c in docs.columns], removed.cast("long").alias("removed_words"))
+    runs = _runs(repeated_spans(docs.select("doc_id", "text"), min_words))
+    text = F.col("doc.text")
+    # All columns of `docs` travel in one struct, so that none can clash with those of the runs.
+    joined = (docs.select(F.struct("*").alias("doc"), F.xxhash64("text").alias("text_version"))
+              .join(runs, F.col("doc.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("text_version") == F.col("version")), "left")
+              .withColumn("kept", F.when(F.col("runs").isNotNull(),
+                                         F.array_join(let(F.split(text, "\n"), lambda x: _without(F.col("runs"), x)), "\n"))))
+    removed = F.when(F.col("kept").isNotNull(), n_words(text) - n_words(F.col("kept"))).otherwise(F.lit(0))
+    return joined.select(*[(F.coalesce("kept", text) if c == "text" else F.col("doc")[c]).alias(c) for c in docs.columns if c != "removed_words"],
+                         removed.cast("long").alias("removed_words"))

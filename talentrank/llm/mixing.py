@@ -15,10 +15,11 @@ therefore spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from talentrank.llm.columns import n_words
+from talentrank.llm.rows import numbered
 from talentrank.session import cut_lineage
 
 BLOCKS = 1 << 17
@@ -77,8 +78,13 @@ def mix(docs: DataFrame, blocks: int = BLOCKS, seed: int = SEED) -> DataFrame:
     documents take nothing.  Null is a source of its own.  The same rows give the
     same mix in every run.
     """
+    return _mix(docs, F.monotonically_increasing_id(), blocks, seed).drop("row")
+
+
+def _mix(docs: DataFrame, row: Column, blocks: int = BLOCKS, seed: int = SEED) -> DataFrame:
+    """The result of `mix` with the `row` that tells the rows of `docs` apart."""
     sizes = cut_lineage(docs.select("doc_id", "source", n_words(F.col("text")).alias("size"),
-                                    F.xxhash64(F.lit(seed), "doc_id").alias("place"), F.monotonically_increasing_id().alias("row")))
+                                    F.xxhash64(F.lit(seed), "doc_id").alias("place"), row.alias("row")))
     targets = cut_lineage(source_targets(sizes).withColumn("source_no", F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1))
     total = targets.agg(F.sum("source_size")).first()[0] or 0
     width = max(1, -(-total // blocks))
@@ -108,11 +114,16 @@ def mix(docs: DataFrame, blocks: int = BLOCKS, seed: int = SEED) -> DataFrame:
               .join(taken, ["source_no", "block"])
               .groupBy("row").agg(F.sum(F.col("words") * F.col("times")).alias("taken"), F.min("slot").alias("first_slot")))
     return (placed.join(pieces, "row", "left")
-            .select("doc_id", "source", "size", "source_size", "target",
+            .select("row", "doc_id", "source", "size", "source_size", "target",
                     F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "first_slot"))
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The documents that the mix takes, with their size, target, taken words and first slot, for writing in slot order."""
-    chosen = mix(docs).where("taken > 0").drop("source").withColumnRenamed("doc_id", "_mixed")
-    return docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("_mixed"))).drop("_mixed")
+    """The documents that the mix takes, with their size, source_size, target, taken words and first_slot, for writing in slot order.
+
+    These five columns replace any of the same name in `docs`.
+    """
+    rows = numbered(docs)
+    chosen = _mix(rows.select("row", "doc.doc_id", "doc.source", "doc.text"), F.col("row")).where("taken > 0").drop("doc_id", "source")
+    kept = [F.col("doc")[c].alias(c) for c in docs.columns if c not in chosen.columns or c == "row"]
+    return rows.join(chosen, "row").select(*kept, *[c for c in chosen.columns if c != "row"])

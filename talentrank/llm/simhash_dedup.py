@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from talentrank.llm.components import connected_components
+from talentrank.llm.rows import numbered
 from talentrank.session import cut_lineage
 
 SHINGLE = 3
@@ -110,6 +111,8 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
 
 
 def keep_one_each(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """The rows of `docs` whose doc_id names their group: one document of each group stays, unchanged."""
-    kept = near_duplicates(docs, shingle).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """One row of each group, unchanged: the one with the smallest doc_id, null last, and one of them if rows repeat it."""
+    rows = numbered(docs)
+    place = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), "doc.doc_id", "row")
+    kept = near_duplicates(rows.select(place.alias("doc_id"), "doc.text"), shingle).where("doc_id.row = component_id.row").select("doc_id.row")
+    return rows.join(kept, "row", "left_semi").select("doc.*")
