@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from talentrank.functions.skills import skill_key
 from talentrank.functions.text import normalize_text, strip_ws
@@ -32,18 +31,19 @@ def job_skill_elements(jobs: DataFrame) -> DataFrame:
     return parts[0].unionByName(parts[1]).withColumn("skill_key", skill_key(F.col("skill")))
 
 
-def job_documents(jobs: DataFrame) -> DataFrame:
-    """Each job's normalised skills query and full-text query."""
+def job_texts() -> dict[str, F.Column]:
+    """A job row's normalised skills query and full-text query."""
     skills_text = F.array_join(F.concat(_skills("required_skills"), _skills("preferred_skills")), " ")
     full = F.concat_ws(
         " ", F.coalesce(F.col("title"), F.lit("")), F.coalesce(F.col("description"), F.lit("")),
         skills_text, skills_text, F.array_join(_skills("keywords"), " "),
     )
-    return jobs.select(
-        "job_id",
-        normalize_text(skills_text).alias("processed_skills_text"),
-        normalize_text(full).alias("processed_full_text"),
-    )
+    return {"processed_skills_text": normalize_text(skills_text), "processed_full_text": normalize_text(full)}
+
+
+def job_documents(jobs: DataFrame) -> DataFrame:
+    """Each job's normalised skills query and full-text query."""
+    return jobs.select("job_id", *[text.alias(name) for name, text in job_texts().items()])
 
 
 def skill_lines(col: F.Column) -> F.Column:
@@ -91,7 +91,3 @@ def upsert_jobs(postings: DataFrame, edits: DataFrame) -> DataFrame:
         *JOB_COLUMNS, F.lit("posting").alias("source"), F.lit(None).cast("bigint").alias("edit_id")
     )
     return kept.unionByName(edited.select(*JOB_COLUMNS, "source", "edit_id"))
-
-
-def newest_first(partition: str, *order: str) -> Window:
-    return Window.partitionBy(partition).orderBy(*[F.col(c).desc() for c in order])

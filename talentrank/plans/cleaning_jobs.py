@@ -18,6 +18,7 @@ from talentrank.functions.skills import parse_skills as skills_expr
 from talentrank.functions.text import normalize_text as norm_expr
 from talentrank.operators import cleaning
 from talentrank.plans import inputs
+from talentrank.sources.form_csv import read_form_csv
 
 
 def scan_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,3 +86,9 @@ def salary_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.applicants(spark, data_dir).select(
         "candidate_id", salary.alias("expected_salary_normalized"), label_expr(salary).alias("label")
     )
+
+
+def clean_form_export(spark: SparkSession, path: str, folder: str) -> DataFrame:
+    """Clean a CSV form export, store the cleaned table in the new folder `folder`, and return it."""
+    cleaning.clean_candidates(cleaning.scan_candidates(read_form_csv(spark, path))).write.parquet(folder)
+    return spark.read.parquet(folder)

@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentrank.config import DEFAULT_AS_OF, DEFAULT_TOP_K, DEFAULT_WEIGHTS, Weights
-from talentrank.operators import insights, intake, latent, scoring
+from talentrank.operators import insights, intake, latent, ranking, scoring
 from talentrank.operators import requests as req
-from talentrank.operators.cleaning import clean_candidates
+from talentrank.operators.cleaning import CLEAN_COLUMNS, clean_candidates
+from talentrank.operators.jobs import JOB_COLUMNS, job_texts, upsert_jobs
 from talentrank.plans import inputs
 from talentrank.plans.model import Model, fit_model
 from talentrank.plans.model_jobs import ranked_rows
+from talentrank.plans.pool import ImportRun, add_to_pool, create_pool
 from talentrank.session import cut_lineage, run_folder
 from talentrank.sources import exports, model_store
 
@@ -58,6 +60,35 @@ def rank_stored_job(spark: SparkSession, model_dir: str, job_id: str, k: int = D
     return ranked_rows(model, chosen, aliases, k, weights)
 
 
+def recommend_job(spark: SparkSession, data_dir: str, job_id: str = "data_analyst", k: int = DEFAULT_TOP_K) -> DataFrame:
+    """Store a model of the tables, then rank one job from the stored model alone."""
+    folder = run_folder(spark, "model")
+    model_store.save_model(fit_model(inputs.candidates(spark, data_dir)), inputs.jobs(spark, data_dir), inputs.aliases(spark, data_dir), folder)
+    return rank_stored_job(spark, folder, job_id, k)
+
+
+def rank_edited_jobs(spark: SparkSession, model_dir: str, edits: DataFrame, folder: str, k: int = DEFAULT_TOP_K) -> DataFrame:
+    """Top k candidates of every job after job-form edits, by a stored model that is not refitted.
+
+    The merged job table is stored with its text queries in the new folder `folder`.
+    """
+    model, jobs, aliases = model_store.load_model(spark, model_dir)
+    upsert_jobs(jobs, edits).withColumns(job_texts()).write.parquet(folder)
+    current = spark.read.parquet(folder)
+    scored = scoring.component_scores(model, current.select(*JOB_COLUMNS), aliases)
+    top = ranking.top_k(scoring.hybrid_scores(scored.components, DEFAULT_WEIGHTS), ["job_id"], "final_score", k)
+    return top.join(current.select("job_id", "edit_id").distinct(), "job_id").select(
+        "job_id", "edit_id", F.col("rank").cast("int"), "candidate_id", "final_score")
+
+
+def rank_current_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a model, apply all job-form edits to its job table, and rank every current job."""
+    folder = run_folder(spark, "current-jobs")
+    model_dir = model_store.save_model(fit_model(inputs.candidates(spark, data_dir)), inputs.jobs(spark, data_dir),
+                                       inputs.aliases(spark, data_dir), os.path.join(folder, "model"))
+    return rank_edited_jobs(spark, model_dir, inputs.table(spark, data_dir, "job_edits"), os.path.join(folder, "jobs"))
+
+
 @dataclass
 class TrainRun:
     folder: str
@@ -142,38 +173,16 @@ def model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_summary_frame(model, inputs.jobs(spark, data_dir).count())
 
 
-@dataclass
-class ImportRun:
-    counts: DataFrame
-    pool: DataFrame
-    quarantine: DataFrame
-
-
 def import_batch(spark: SparkSession, applicants: DataFrame, intake_rows: DataFrame, folder: str,
                  as_of: _dt.date = DEFAULT_AS_OF) -> ImportRun:
-    """Validate, de-duplicate and append a batch; write the grown pool, the
-    quarantine of failed rows and the per-upload counts under `folder`."""
-    pool = clean_candidates(applicants, as_of)
-    checked = intake.validate_intake(intake.scan_intake(intake_rows))
-    checked = cut_lineage(checked)
-    known = intake.known_email_keys(applicants)
-    kept = intake.reject_duplicate_emails(checked, known)
-    accepted = checked.join(kept.select(*intake.ROW_KEY), intake.ROW_KEY, "left_semi")
-    start = applicants.agg(F.max("candidate_id")).first()[0] or 0
-    new_rows = intake.as_candidate_rows(intake.assign_ids(intake.intake_features(accepted, as_of), start))
-    pool.unionByName(new_rows).write.parquet(os.path.join(folder, "pool"))
-    intake.failure_reasons(checked, kept, known).write.parquet(os.path.join(folder, "quarantine"))
-    intake.import_counts(checked, kept).write.parquet(os.path.join(folder, "import_counts"))
-    return ImportRun(
-        spark.read.parquet(os.path.join(folder, "import_counts")),
-        spark.read.parquet(os.path.join(folder, "pool")),
-        spark.read.parquet(os.path.join(folder, "quarantine")),
-    )
+    """Store the applicants as a new pool below `folder` and add a batch of intake rows to it."""
+    create_pool(applicants, folder, as_of)
+    return add_to_pool(spark, intake_rows, folder, as_of)
 
 
 def refit_after_import(run: ImportRun, jobs: DataFrame, aliases: DataFrame, folder: str) -> Model:
     """Refit every model once on the grown pool and store it."""
-    model = fit_model(run.pool)
+    model = fit_model(run.pool.drop(*intake.ROW_KEY))
     model_store.save_model(model, jobs, aliases, os.path.join(folder, "model"))
     return model_store.load_model(run.pool.sparkSession, os.path.join(folder, "model"))[0]
 
@@ -187,6 +196,12 @@ def import_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.counts
 
 
+def grow_pool(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored candidate pool after all uploads; imported rows name their upload and row."""
+    run = import_batch(spark, inputs.applicants(spark, data_dir), inputs.table(spark, data_dir, "intake_rows"), run_folder(spark, "pool"))
+    return run.pool.select("candidate_id", *intake.ROW_KEY, *[c for c in CLEAN_COLUMNS[1:] if c not in ("birth_date", "expected_salary")])
+
+
 def refresh_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit both vocabularies and the latent model on the pool grown by the intake batch;
     returns the refreshed model's summary."""

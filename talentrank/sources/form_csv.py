@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Form headers and the working column names they map to.
 FORM_HEADERS = {
@@ -23,21 +24,17 @@ FORM_HEADERS = {
 
 
 def read_form_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a form-export CSV as the raw applicants table.
+    """Read a form export, a CSV file or a folder of them, as the raw applicants table.
 
-    All cells stay strings (no type inference, so phone numbers keep leading
-    zeros).  Quoted cells may span lines.  Ids follow file order.  Columns the
-    file lacks are null.
+    Columns are found by header name and may come in any order; those the
+    export lacks are null.  All cells stay text, so phone numbers keep their
+    leading zeros.  Quoted cells may span lines, so a file is read by one task:
+    deliver large exports as several files with the same header.  Without a
+    `candidate_id` column, ids follow the order of the files.
     """
-    raw = (
-        spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-        .option("inferSchema", False).csv(path)
-    )
-    cols = []
-    for header, name in FORM_HEADERS.items():
-        cols.append((F.col(f"`{header}`") if header in raw.columns else F.lit(None).cast("string")).alias(name))
-    return raw.select(
-        F.monotonically_increasing_id().alias("candidate_id"),
-        F.current_timestamp().alias("submitted_at"),
-        *cols,
-    )
+    options = {"header": True, "multiLine": True, "escape": '"'}
+    found = spark.read.csv(path, **options).columns
+    raw = spark.read.schema(T.StructType([T.StructField(c, T.StringType()) for c in found])).csv(path, **options)
+    number = F.col("candidate_id").cast("bigint") if "candidate_id" in found else F.monotonically_increasing_id()
+    return raw.select(number.alias("candidate_id"), F.lit(None).cast("timestamp").alias("submitted_at"), *[
+        (F.col(f"`{header}`") if header in found else F.lit(None).cast("string")).alias(name) for header, name in FORM_HEADERS.items()])
