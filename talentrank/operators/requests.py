@@ -80,6 +80,10 @@ HISTORY_COLUMNS = (
 
 def shortlist_history(scored: scoring.Scored, candidates: DataFrame, requests: DataFrame, jobs: DataFrame) -> DataFrame:
     """The current shortlist of every validly requested job, dressed for display."""
-    latest = latest_valid_requests(check_requests(requests, jobs))
-    answers = answer_requests(scored.components, latest)
+    return dressed_answers(scored, candidates, latest_valid_requests(check_requests(requests, jobs)))
+
+
+def dressed_answers(scored: scoring.Scored, candidates: DataFrame, valid: DataFrame) -> DataFrame:
+    """Ranked answers of valid requests with the columns of the history."""
+    answers = answer_requests(scored.components, valid)
     return scoring.dress(answers, candidates, scored.skill_matches).select(*HISTORY_COLUMNS)

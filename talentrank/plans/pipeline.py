@@ -20,6 +20,7 @@ from talentrank.plans import inputs
 from talentrank.plans.model import Model, fit_model
 from talentrank.plans.model_jobs import ranked_rows
 from talentrank.plans.pool import ImportRun, add_to_pool, create_pool
+from talentrank.plans.shortlist_jobs import merge_shortlists, renew_shortlists
 from talentrank.session import cut_lineage, run_folder
 from talentrank.sources import exports, model_store
 
@@ -222,6 +223,20 @@ def import_and_rerank(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked_rows(model, jobs, aliases).select(*RESULT_COLUMNS)
 
 
+def refresh_shortlists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the shortlists of today's requests, import the intake batch, apply the job-form edits, refit, and answer the stored requests again."""
+    folder = run_folder(spark, "refresh-shortlists")
+    merge_shortlists(spark, data_dir, os.path.join(folder, "earlier"))
+    run = import_batch(spark, inputs.applicants(spark, data_dir), inputs.table(spark, data_dir, "intake_rows"), folder)
+    aliases = inputs.aliases(spark, data_dir)
+    jobs = cut_lineage(upsert_jobs(inputs.jobs(spark, data_dir), inputs.table(spark, data_dir, "job_edits")).select(*JOB_COLUMNS))
+    model = refit_after_import(run, jobs, aliases, folder)
+    asked = jobs.join(spark.read.parquet(os.path.join(folder, "earlier", "requests")).select("job_id"), "job_id", "left_semi")
+    renewed = renew_shortlists(scoring.component_scores(model, asked, aliases), model.candidates,
+                               os.path.join(folder, "earlier"), os.path.join(folder, "renewed"))
+    return renewed.select("job_id", "request_id", "rank", "candidate_id", "previous_rank", "final_score")
+
+
 def _history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Model]:
     model = fit_model(inputs.candidates(spark, data_dir))
     jobs = inputs.jobs(spark, data_dir)

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from talentrank.operators.intake import ROW_KEY
-from talentrank.plans import cleaning_jobs, inputs, model_jobs, pipeline, pool
+from talentrank.plans import cleaning_jobs, inputs, model_jobs, pipeline, pool, shortlist_jobs
 from talentrank.plans.model import fit_model
 from talentrank.sources import model_store
 from talentrank.sources.exports import write_csv
@@ -49,6 +49,15 @@ def test_stored_model_ranks_one_job_and_edited_jobs(spark, small_dir, scratch_di
     assert {r.job_id for r in ranked if r.edit_id is not None} and "processed_full_text" in spark.read.parquet(f"{scratch_dir}/jobs").columns
 
 
+def test_stored_shortlists_are_renewed(spark, small_dir, scratch_dir):
+    history = shortlist_jobs.merge_shortlists(spark, small_dir, f"{scratch_dir}/earlier")
+    model, _, scored = shortlist_jobs.scored_pool(spark, small_dir)
+    # Nothing changed since, so every candidate keeps its rank.
+    again = shortlist_jobs.renew_shortlists(scored, model.candidates, f"{scratch_dir}/earlier", f"{scratch_dir}/renewed")
+    assert again.where("not rank <=> previous_rank").count() == 0
+    assert rows(again.select(*history.columns)) == rows(history) and history.count() > 0
+
+
 def test_form_export_gives_the_cleaned_table(spark, small_dir, scratch_dir):
     raw = inputs.table(spark, small_dir, "applicants")
     # Made up for the test: values that a careless CSV reader changes.
