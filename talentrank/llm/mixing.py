@@ -1,13 +1,13 @@
 """Mixing sources to target weights along a low-discrepancy schedule.
 
-The mix is a sequence of equal blocks of words.  Block i belongs to the source
-whose share of the unit interval holds the i-th golden-ratio point, so every
-stretch of the mix has nearly the target shares, not only the whole.  A
-source's documents lie end to end in a shuffled order, cut into blocks of the
-same size; its k-th place in the schedule takes its k-th block and starts again
-at the first when all are used.
-
-The number of blocks is fixed, so the schedule stays small however large the
+The mix is a sequence of slots.  Slot i belongs to the source whose share of the
+unit interval holds the i-th golden-ratio point, so every stretch of the mix has
+nearly the target shares, not only the whole.  A source's documents lie end to
+end in a shuffled order, and again from the first when all are used, up to its
+target to the word.  That run of words is cut evenly over the source's slots.  A
+source too small for a slot of its own shares one.
+
+The number of slots is fixed, so the schedule stays small however large the
 corpus is.  Positions come from two levels of running sums: over the hash ranges
 of a source, then inside each range.  A source holding a third of all rows is
 therefore spread over many tasks.
@@ -55,18 +55,21 @@ def source_targets(sizes: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFram
 
 
 def schedule(targets: DataFrame, blocks: int) -> DataFrame:
-    """(slot, source_no, turn): the source of every slot, and how many slots that source had before."""
+    """(slot, source_no, turn, turns): the slots of every source, how many it had before each, and how many it has."""
     rows = targets.orderBy("source_no").collect()
     total = sum(r.target for r in rows) or 1.0
     bounds, reached = [], 0.0
     for r in rows[:-1]:
         reached += r.target / total
         bounds.append(reached)
-    point = (F.col("id") + 0.5) * F.lit(GOLDEN) % 1
+    golden = lambda n: (n + 0.5) * F.lit(GOLDEN) % 1
     source_no = F.lit(0) if not bounds else F.size(F.filter(F.array(*map(F.lit, bounds)), lambda b: b <= F.col("point")))
-    return (targets.sparkSession.range(blocks).withColumn("point", point)
-            .select(F.col("id").alias("slot"), source_no.alias("source_no"))
-            .withColumn("turn", F.row_number().over(Window.partitionBy("source_no").orderBy("slot")) - 1))
+    own = (targets.sparkSession.range(blocks).withColumn("point", golden(F.col("id")))
+           .select(F.col("id").alias("slot"), source_no.alias("source_no")))
+    shared = targets.join(own, "source_no", "left_anti").select(F.floor(golden(F.col("source_no")) * blocks).alias("slot"), "source_no")
+    source = Window.partitionBy("source_no")
+    return (own.unionByName(shared).withColumn("turn", F.row_number().over(source.orderBy("slot")) - 1)
+            .withColumn("turns", F.count("*").over(source)))
 
 
 def mix(docs: DataFrame, blocks: int = BLOCKS, seed: int = SEED) -> DataFrame:
@@ -87,10 +90,10 @@ def _mix(docs: DataFrame, row: Column, blocks: int = BLOCKS, seed: int = SEED) -
                                     F.xxhash64(F.lit(seed), "doc_id").alias("place"), row.alias("row")))
     targets = cut_lineage(source_targets(sizes).withColumn("source_no", F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1))
     total = targets.agg(F.sum("source_size")).first()[0] or 0
-    width = max(1, -(-total // blocks))
-    slots = schedule(targets, -(-total // width))
+    slots = cut_lineage(schedule(targets, min(blocks, total)))
 
-    known = F.broadcast(targets.withColumnRenamed("source", "_source"))
+    known = F.broadcast(targets.join(slots.where("turn = 0").select("source_no", "turns"), "source_no")
+                        .withColumn("quota", F.round("target").cast("long")).withColumnRenamed("source", "_source"))
     placed = (sizes.join(known, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
               .withColumn("range", F.shiftright("place", 64 - RANGES)))
     ranges = placed.groupBy("source_no", "range").agg(F.sum("size").alias("words"))
@@ -100,22 +103,13 @@ def _mix(docs: DataFrame, row: Column, blocks: int = BLOCKS, seed: int = SEED) -
     laid = (placed.withColumn("upto", F.sum("size").over(inside)).join(starts, ["source_no", "range"])
             .withColumn("start", F.col("range_start") + F.col("upto") - F.col("size")))
 
-    # How often the schedule takes each block, and when first.
-    count = F.ceil(F.col("source_size") / F.lit(width))
-    taken = (slots.join(F.broadcast(targets.select("source_no", count.alias("n"))), "source_no")
-             .where(F.col("turn") < MAX_REPEATS * F.col("n"))
-             .groupBy("source_no", (F.col("turn") % F.col("n")).alias("block"))
-             .agg(F.count("*").alias("times"), F.min("slot").alias("slot")))
-    end = F.col("start") + F.col("size")
-    pieces = (laid.where("size > 0")
-              .select("row", "source_no", "start", end.alias("end"),
-                      F.explode(F.sequence(F.floor(F.col("start") / width), F.floor((end - 1) / width))).alias("block"))
-              .withColumn("words", F.least("end", (F.col("block") + 1) * width) - F.greatest("start", F.col("block") * width))
-              .join(taken, ["source_no", "block"])
-              .groupBy("row").agg(F.sum(F.col("words") * F.col("times")).alias("taken"), F.min("slot").alias("first_slot")))
-    return (placed.join(pieces, "row", "left")
-            .select("row", "doc_id", "source", "size", "source_size", "target",
-                    F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "first_slot"))
+    # Whole passes over the source, and what the last, part pass takes of the document.
+    passes, rest = F.expr("quota div greatest(source_size, 1)"), F.expr("quota % greatest(source_size, 1)")
+    part = F.greatest(F.least(F.col("start") + F.col("size"), rest) - F.col("start"), F.lit(0))
+    return (laid.withColumn("taken", F.col("size") * passes + part)
+            .withColumn("turn", F.when(F.col("taken") > 0, F.expr("start * turns div greatest(quota, 1)")))
+            .join(F.broadcast(slots.select("source_no", "turn", F.col("slot").alias("first_slot"))), ["source_no", "turn"], "left")
+            .select("row", "doc_id", "source", "size", "source_size", "target", "taken", "first_slot"))
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:

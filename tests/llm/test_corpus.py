@@ -96,6 +96,19 @@ def test_mix_meets_targets_and_repeats_exactly(spark):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_small_sources_reach_their_targets_beside_a_large_one(spark):
+    # 16 slots of about 1,900 words: one source fills a little more than a slot, the others far less.
+    words = {"large": [100] * 280, "middle": [100] * 20, "small": [5, 3, 0], "tiny": [1]}
+    rows = [(i, "w " * n, None, source) for i, (source, n) in enumerate((s, n) for s, sizes in words.items() for n in sizes)]
+    out = mixing.mix(spark.createDataFrame(rows, DOCS), blocks=16).collect()
+    taken, target = Counter(), {r.source: r.target for r in out}
+    for r in out:
+        taken[r.source] += r.taken
+        assert (r.first_slot is not None and 0 <= r.first_slot < 16) == (r.taken > 0)
+    assert all(taken[s] == pytest.approx(target[s], abs=0.5) for s in words)
+    assert {(r.size, r.taken) for r in out if r.source in ("small", "tiny")} == {(5, 15), (3, 9), (0, 0), (1, 3)}
+
+
 def test_archives_read_back_exactly(spark, scratch_dir):
     html = ["<p>é\r\n\r\n</p>", "same", "same", None, "", "x" * 200_000, "same"]
     rows = [(i, f"http://example.org/{i}" if i else None, h) for i, h in enumerate(html)]
