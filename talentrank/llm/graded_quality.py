@@ -26,6 +26,7 @@ DRAWS = 1 << 40  # places in the order in which rated texts are drawn
 SAMPLE_WORDS = 4000  # words of a rated text that the fit reads, from a place given by its id
 LEAST_TEXTS = 5  # sampled texts that must share a word before it gets a weight
 SURFACE = 8  # features of a text's form, beside its words
+CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
 LETTERS = bytes(b for b in range(256) if b >= 128 or chr(b).isalnum())
 SPACES = b" \t\n\x0b\f\r"
 
@@ -38,7 +39,7 @@ def features(text: str | None) -> np.ndarray:
     words = plain.translate(None, b"!\"#$%&'()*+,-./:;<=>?@[]^_`{|}~").split()
     distinct = set(words)
     count = max(1, len(words))
-    form = [3 * marks > 2 * count, marks > count, sum(map(int.__ne__, raw[:4096], plain[:4096])) * 3 > min(len(raw), 4096),
+    form = [3 * marks > 2 * count, marks > count, 3 * (len(raw) - len(raw.translate(None, CAPITALS))) > len(raw),
             count < 10, 10 * len(distinct) < 3 * count, 2 * len(distinct) < count, not words]
     hashed = np.fromiter(map(crc32, distinct), np.int64, len(distinct)) % (HASHED - SURFACE)
     return np.append(hashed, HASHED - SURFACE + np.flatnonzero(form))

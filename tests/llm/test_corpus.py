@@ -150,6 +150,13 @@ def test_article_text():
     assert [html_text.main_text(x) for x in (None, "", "<p>", "plain", "</div></p>")] == ["", "", "", "plain", ""]
 
 
+def test_capitals_count_over_the_whole_text():
+    plain, loud = "plain words about bread " * 300, "LOUD WORDS ABOUT SHOES " * 300
+    marked = lambda text: graded_quality.HASHED - graded_quality.SURFACE + 2 in graded_quality.features(text)
+    assert marked(plain + loud) and marked(loud + plain)
+    assert not marked(plain) and not marked(loud + plain * 3)
+
+
 def test_grades_are_ordered(spark):
     rng = random.Random(9)
     # Made-up ratings: one telling word per grade among neutral ones.
