@@ -24,6 +24,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
 from itertools import repeat
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -132,6 +133,9 @@ class ItemIndex:
         span = high - low + 1
         starts = np.repeat(low - span.cumsum() + span, span) + np.arange(span.sum())
         windows = np.unique(starts << 32 | np.repeat(self.lengths[item[inside]], span))
+        # The walk needs an id for every word: it would never move on from a 0.
+        unknown = np.flatnonzero(ids == 0)
+        ids[unknown] = [-1 - crc32(words[i]) for i in unknown]
         return ids, windows >> 32, windows & 0xFFFFFFFF
 
     def find(self, text: str | None) -> list[tuple[int, int, int]]:

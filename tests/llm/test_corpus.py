@@ -67,6 +67,17 @@ def test_passages_are_found_whole_edited_and_not_elsewhere(spark):
     assert {(i, i) for i in range(1, 30, 2)} <= found and len(found) >= 29
 
 
+def test_long_passages_are_found_with_unknown_words_throughout():
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choices("abcdefghij", k=4))
+    items = [[word() for _ in range(400)] for _ in range(20)]
+    index = decontaminate.ItemIndex([(i, " ".join(words)) for i, words in enumerate(items)])
+    for i, item in enumerate(items):
+        # Made-up edits: every eighth word is one that no item has.
+        edited = [f"new{k}" if k % 8 == 0 else w for k, w in enumerate(item)]
+        assert [(found, distance) for found, distance, _ in index.find(" ".join([word(), *edited, word()]))] == [(i, 50)]
+
+
 def test_mix_meets_targets_and_repeats_exactly(spark):
     rng = random.Random(5)
     rows = [(i, " ".join(["w"] * rng.randint(0, 80)), None, rng.choice(["a", "a", "a", "a", "b", "c", None])) for i in range(600)]
