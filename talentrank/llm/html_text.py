@@ -11,7 +11,6 @@ largest-sum element too, so an article split over several elements is whole.
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -25,7 +24,7 @@ BLOCKS = frozenset("""address article aside blockquote body center dd details di
 #: Elements that never hold article text.
 SKIPPED = frozenset("""head script style noscript template nav footer aside form button select textarea input iframe object svg canvas
     audio video menu dialog""".split())
-#: Words in an element's class, id or role that mark page furniture.
+#: Class names, ids and roles that mark page furniture.
 FURNITURE = frozenset("""ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo
     cookie cookies disqus footer masthead menu menubar nav navbar navigation newsletter notice notices pager pagination popup promo promoted
     related search share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
@@ -39,10 +38,10 @@ KEEP_WHOLE = frozenset(("article", "main"))
 class Node:
     """An element: its parts are texts and child elements in page order."""
 
-    __slots__ = ("chars", "density", "link_chars", "link_tags", "parent", "parts", "skip", "sum", "tag", "tags")
+    __slots__ = ("chars", "density", "link_chars", "link_tags", "named", "parent", "parts", "skip", "sum", "tag", "tags")
 
     def __init__(self, tag: str, parent: Node | None, skip: bool = False):
-        self.tag, self.parent, self.skip = tag, parent, skip
+        self.tag, self.parent, self.skip, self.named = tag, parent, skip, False
         self.parts: list[str | Node] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.sum = 0.0
@@ -81,9 +80,10 @@ class PageParser(HTMLParser):
             self._close(before)
         named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
         skip = tag in SKIPPED or tag == "header" and not self._open(KEEP_WHOLE, frozenset())
-        skip = skip or tag not in ("body", "article", "main") and not FURNITURE.isdisjoint(re.findall(r"[a-z]+", named))
         skip = skip or any(k == "hidden" for k, _ in attrs)
-        node = Node(tag, self.at, skip)
+        furniture = not skip and tag not in ("body", "article", "main") and not FURNITURE.isdisjoint(named.split())
+        node = Node(tag, self.at, skip or furniture)
+        node.named = furniture
         self.at.parts.append(node)
         self.order.append(node)
         self.at = node
@@ -101,6 +101,36 @@ class PageParser(HTMLParser):
         self.at.parts.append(data)
 
 
+def spare_wrappers(nodes: list[Node]) -> None:
+    """Leave to its density what only its name marks as furniture, if it holds most of the article's text.
+
+    The article is the longest <article>, else the longest <main>, else the page.
+    """
+    if not any(n.named for n in nodes):
+        return
+    hidden: set[Node] = set()
+    for node in nodes:
+        if node.skip and not node.named or node.parent in hidden:
+            hidden.add(node)
+    size = dict.fromkeys(nodes, 0)
+    for node in reversed(nodes):
+        if node not in hidden:
+            size[node] += sum(len("".join(p.split())) for p in node.parts if isinstance(p, str))
+            if node.parent in size:
+                size[node.parent] += size[node]
+    marked = [max((n for n in nodes if n.tag == tag and n not in hidden), key=size.get, default=None) for tag in ("article", "main")]
+    article = marked[0] or marked[1] or nodes[0]
+    above, inside, top = set(), {article}, article
+    while top is not None:
+        above.add(top)
+        top = top.parent
+    for node in nodes:
+        if node.parent in inside:
+            inside.add(node)
+        if node.named and (node in above or node in inside and 2 * size[node] > size[article]):
+            node.skip = False
+
+
 def measure(nodes: list[Node]) -> None:
     """Counts and densities of all elements, children first."""
     for node in reversed(nodes):
@@ -189,7 +219,9 @@ def main_text(html: str | None) -> str:
     parser.feed(html)
     parser.close()
     body = next((n for n in parser.order if n.tag == "body"), parser.root)
-    measure(parser.order[parser.order.index(body):] if body.tag == "body" else parser.order)
+    nodes = parser.order[parser.order.index(body):] if body.tag == "body" else parser.order
+    spare_wrappers(nodes)
+    measure(nodes)
     return "\n\n".join(blocks(body, content(body)))
 
 

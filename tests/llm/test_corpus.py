@@ -161,6 +161,14 @@ def test_article_text():
     assert [html_text.main_text(x) for x in (None, "", "<p>", "plain", "</div></p>")] == ["", "", "", "plain", ""]
 
 
+def test_wrappers_named_like_furniture_keep_their_article():
+    text = "A long first paragraph of the article, with enough words to be read."
+    for name in ("class='layout has-sidebar'", "class='post comments-open'", "id='search-result-page'", "class='page social'"):
+        for tag in ("div", "article"):
+            page = f"<body><div {name}><{tag}><p>{text}</p><p>{text}</p></{tag}></div><div class='box ad'><p>Buy these shoes now.</p></div></body>"
+            assert html_text.main_text(page) == f"{text}\n\n{text}", (name, tag)
+
+
 def test_capitals_count_over_the_whole_text():
     plain, loud = "plain words about bread " * 300, "LOUD WORDS ABOUT SHOES " * 300
     marked = lambda text: graded_quality.HASHED - graded_quality.SURFACE + 2 in graded_quality.features(text)
