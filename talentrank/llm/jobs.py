@@ -14,7 +14,9 @@ from talentrank.llm import (
     language_id,
     line_dedup,
     mixing,
+    packing,
     quality_rules,
+    ranked_search,
     simhash_dedup,
     warc,
 )
@@ -76,3 +78,15 @@ def grade_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
     rating = labels.select("doc_id", graded_quality.grade(F.col("quality"), F.col("toxic")).alias("grade"))
     return graded_quality.score(docs, graded_quality.train(docs, rating))
+
+
+def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Place of every tokenised document in training sequences, with a checksum of its token ids."""
+    vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    cut = packing.pieces(table(spark, data_dir, "documents"), vocabulary)
+    return packing.place(cut.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
+def rank_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that score highest for every benchmark item."""
+    return ranked_search.search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
