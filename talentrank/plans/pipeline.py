@@ -23,6 +23,7 @@ from talentrank.plans.pool import ImportRun, add_to_pool, create_pool
 from talentrank.plans.shortlist_jobs import merge_shortlists, renew_shortlists
 from talentrank.session import cut_lineage, run_folder
 from talentrank.sources import exports, model_store
+from talentrank.sources.upload_csv import read_uploads
 
 RESULT_COLUMNS = (
     "job_id", "rank", "candidate_id", "name", "email", "matched_required_skills", "matched_preferred_skills",
@@ -197,6 +198,12 @@ def import_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.counts
 
 
+def import_upload_files(spark: SparkSession, data_dir: str, uploads: str) -> DataFrame:
+    """Import the CSV files below `uploads` into a new pool of the applicants; accepted and failed rows of every file."""
+    run = import_batch(spark, inputs.applicants(spark, data_dir), read_uploads(spark, uploads), run_folder(spark, "import-files"))
+    return run.counts
+
+
 def grow_pool(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored candidate pool after all uploads; imported rows name their upload and row."""
     run = import_batch(spark, inputs.applicants(spark, data_dir), inputs.table(spark, data_dir, "intake_rows"), run_folder(spark, "pool"))
