@@ -127,21 +127,20 @@ def _top_right_singular(matrix, k: int, n_skills: int) -> tuple[list[float], np.
     return sigma, v
 
 
-def fit_skill_model(interactions: DataFrame, n_candidates: int, max_rank: int = MAX_RANK) -> SkillModel:
+def fit_skill_model(interactions: DataFrame, n_candidates: int, max_rank: int = MAX_RANK, dictionary: DataFrame | None = None) -> SkillModel:
     """Fit the truncated SVD with Spark's distributed RowMatrix.
 
-    The dictionary is indexed in sorted order with a distributed zipWithIndex;
-    each candidate becomes one sparse row.  RowMatrix computes the Gram matrix
-    by tree aggregation when S is small and runs ARPACK with distributed
-    matrix-vector products otherwise.  Only V (S x k) and the singular values
-    come back to the driver.
+    The dictionary (by default the skills of the interactions) is indexed in sorted order with a distributed
+    zipWithIndex; each candidate becomes one sparse row.  RowMatrix computes the Gram matrix by tree aggregation when S
+    is small and runs ARPACK with distributed matrix-vector products otherwise.  Only V (S x k) and the singular values
+    come back to the driver; V goes out again as one broadcast matrix, and the tasks give every skill its row.
     """
     from pyspark.mllib.linalg import Vectors
     from pyspark.mllib.linalg.distributed import RowMatrix
 
     spark = interactions.sparkSession
-    dictionary = interactions.select("skill").distinct().orderBy("skill")
-    indexed = dictionary.rdd.zipWithIndex().map(lambda t: (t[0][0], int(t[1])))
+    skills = (interactions if dictionary is None else dictionary).select("skill").distinct().orderBy("skill")
+    indexed = skills.rdd.zipWithIndex().map(lambda t: (t[0][0], int(t[1])))
     index = spark.createDataFrame(indexed, "skill string, idx int").persist()
     n_skills = index.count()
     k = latent_rank(n_candidates, n_skills, max_rank)
@@ -158,10 +157,13 @@ def fit_skill_model(interactions: DataFrame, n_candidates: int, max_rank: int =
         .rdd.map(lambda r, s=n_skills: Vectors.sparse(s, r.idx, [1.0] * len(r.idx)))
     )
     sigma, v = _top_right_singular(RowMatrix(rows), k, n_skills)
-    factors = spark.createDataFrame(
-        [(i, [float(x) for x in v[i]]) for i in range(n_skills)], "idx int, factor array<double>"
-    )
-    skill_factors = index.join(factors, "idx").select("skill", "factor")
+    shared = spark.sparkContext.broadcast(v)
+
+    def with_factors(batches):
+        for batch in batches:
+            yield pd.DataFrame({"skill": batch["skill"], "factor": list(shared.value[batch["idx"].to_numpy()])})
+
+    skill_factors = index.mapInPandas(with_factors, "skill string, factor array<double>")
     candidate_factors = summed_factors(
         interactions.join(broadcast_if_small(skill_factors, MAX_BROADCAST_FACTORS), "skill"), "candidate_id", "factor", k
     )

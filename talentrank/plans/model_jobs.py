@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentrank.config import DEFAULT_TOP_K, DEFAULT_WEIGHTS, SKILLS_FIELD, Weights, content_field
-from talentrank.operators import latent, ranking, scoring
+from talentrank.operators import assignment, latent, ranking, scoring, similar, suggestions
 from talentrank.operators.jobs import job_documents
 from talentrank.operators import text_model as tm
 from talentrank.operators.text_model import cosine, document_terms
 from talentrank.plans import inputs
-from talentrank.plans.model import Model, fit_model
+from talentrank.plans.model import Model, fit_model, fit_text
 
 
 def _docs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
@@ -95,6 +95,15 @@ def content_score(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def similar_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten other candidates most like each looked-up one, by skills and profile text."""
+    cands = inputs.candidates(spark, data_dir).select("candidate_id", "full_name", "email", "skills_cleaned", "combined_text").persist()
+    n = cands.count()
+    vectors = similar.blended_vectors(fit_text(cands, "skills_cleaned", n, SKILLS_FIELD).vectors,
+                                      fit_text(cands, "combined_text", n, content_field()).vectors)
+    return similar.similar_candidates(cands, vectors, inputs.table(spark, data_dir, "profile_lookups"))
+
+
 def _latent(spark: SparkSession, data_dir: str):
     cands = inputs.candidates(spark, data_dir).select("candidate_id", "skills_list").persist()
     n = cands.count()
@@ -141,6 +150,18 @@ def predicted_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     return latent.predicted_affinity(inter, latent.fit_skill_model(inter, n))
 
 
+def suggest_skills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five skills that every candidate lacks and the latent model predicts most strongly."""
+    inter, n = _latent(spark, data_dir)
+    return suggestions.suggest_skills(inter, latent.fit_skill_model(inter, n))
+
+
+def evaluate_skill_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the latent model suggests a skill that was hidden from it, beside suggesting popular skills."""
+    cands = inputs.candidates(spark, data_dir).select("candidate_id", "skills_list").persist()
+    return suggestions.evaluate_skill_model(cands, cands.count())
+
+
 def explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of the skill matrix's variance kept by the latent factors."""
     inter, n = _latent(spark, data_dir)
@@ -174,6 +195,11 @@ def recommend(spark: SparkSession, data_dir: str, k: int = DEFAULT_TOP_K, weight
     )
 
 
+def assign_candidates(spark: SparkSession, data_dir: str, places: int = DEFAULT_TOP_K) -> DataFrame:
+    """A shortlist for every job with no candidate on two of them, best matches first."""
+    return assignment.assign_candidates(hybrid_score(spark, data_dir), inputs.jobs(spark, data_dir).count(), places)
+
+
 def ranked_rows(model: Model, jobs: DataFrame, aliases: DataFrame, k: int = DEFAULT_TOP_K,
                 weights: Weights = DEFAULT_WEIGHTS) -> DataFrame:
     """Top k per job, dressed for display (profile, cut labels, percentages)."""
