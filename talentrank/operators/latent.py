@@ -24,10 +24,6 @@ from talentrank.plans.sizing import broadcast_if_small
 
 # Skill factors (S rows of k doubles) are broadcast only up to this many skills.
 MAX_BROADCAST_FACTORS = 250_000
-# Up to this many jobs, the job query factors travel to the tasks as one dense
-# matrix (jobs x k doubles, at most a few MB) and each candidate partition is
-# scored by one matrix product.
-MAX_DENSE_JOBS = 5_000
 
 FACTOR = T.ArrayType(T.DoubleType())
 
@@ -59,25 +55,6 @@ def dot(a: F.Column, b: F.Column) -> F.Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, x: acc + x)
 
 
-def raw_affinity_by_job(candidate_factors: DataFrame, job_factors: np.ndarray) -> DataFrame:
-    """(candidate_id, raw): raw[i] is the candidate's factor dotted with row i of `job_factors`.
-
-    `job_factors` is a dense jobs x k matrix of bounded size (see
-    MAX_DENSE_JOBS).  Each Arrow batch of candidates becomes one matrix
-    product in the task, instead of one interpreted array expression per
-    (job, candidate) pair.
-    """
-    q = np.asarray(job_factors, dtype=np.float64)
-    k = q.shape[1]
-
-    def score(batches):
-        for pdf in batches:
-            u = np.vstack(pdf["factor"].to_numpy()) if len(pdf) else np.zeros((0, k))
-            yield pd.DataFrame({"candidate_id": pdf["candidate_id"].to_numpy(), "raw": list(u @ q.T)})
-
-    return candidate_factors.mapInPandas(score, "candidate_id long, raw array<double>")
-
-
 def summed_factors(df: DataFrame, key: str, factor: str, k: int) -> DataFrame:
     """(key, factor): element-wise sums of `factor` per key, as k plain sums that
     combine map-side (nothing is collected per key)."""

@@ -47,11 +47,6 @@ def scores_by_candidate(df: DataFrame, value: str) -> DataFrame:
     )
 
 
-def score_for_job(value: str) -> F.Column:
-    """The pair's `value` from its candidate's map (see scores_by_candidate), 0 when absent."""
-    return F.coalesce(F.col(f"{value}_by_job")[F.col("job_id")], F.lit(0.0))
-
-
 def top_k(df: DataFrame, group: list[str], score: str, k: int, rank_col: str = "rank") -> DataFrame:
     """Rows ranked 1..k per group by score (rounded to 9 decimals) descending,
     ties to the larger candidate_id.

@@ -86,4 +86,4 @@ def shortlist_history(scored: scoring.Scored, candidates: DataFrame, requests: D
 def dressed_answers(scored: scoring.Scored, candidates: DataFrame, valid: DataFrame) -> DataFrame:
     """Ranked answers of valid requests with the columns of the history."""
     answers = answer_requests(scored.components, valid)
-    return scoring.dress(answers, candidates, scored.skill_matches).select(*HISTORY_COLUMNS)
+    return scoring.dress(answers, candidates, scored).select(*HISTORY_COLUMNS)

@@ -1,128 +1,53 @@
 """Component scores of every (job, candidate) pair and their weighted blend.
 
-The pair table is built once per run: candidates stream past the broadcast
-job table (a small dimension) and compute the feature and latent scores in
-place.  The sparse skill-match and text-similarity scores travel to their
-candidate as one map per candidate (job_id -> score), joined on
-candidate_id, so the N x J pair table itself is never shuffled.
+A pair reads its skills, text and latent scores from its candidate's arrays (see
+pair_scores) by the job's number, and grades experience, education and salary in
+place.  So candidates stream past the broadcast job table, and the N x J pair
+table itself is never shuffled.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talentrank.config import Weights
 from talentrank.functions.numbers import percent_1dp
-from talentrank.operators import features, latent, matching, ranking
-from talentrank.operators.jobs import job_documents, job_skill_elements
-from talentrank.operators.text_model import cosine
+from talentrank.operators import features, matching
+from talentrank.operators.pair_scores import ARRAYS, job_blocks, job_score, score_arrays
+from talentrank.plans.sizing import broadcast_if_small
 from talentrank.session import cut_lineage
 
 CONTENT_FLOOR = 0.01
 COMPONENTS = ("skills_score", "content_score", "collaborative_score", "feature_score")
+FIT_COLUMNS = ("experience_years", "education", "expected_salary_normalized")
+RANGE_COLUMNS = ("min_experience", "max_experience", "preferred_education", "salary_min", "salary_max")
 
 
 @dataclass
 class Scored:
-    """Component scores of all pairs plus the skill-match details of matched pairs."""
+    """Component scores of all pairs, with the jobs and aliases that they were matched by."""
 
     components: DataFrame
-    skill_matches: DataFrame
-
-
-@dataclass
-class _Collaborative:
-    """Inputs of the collaborative score: per-job and per-candidate columns and
-    the expressions that read them on a (job, candidate) pair."""
-
     jobs: DataFrame
-    candidates: DataFrame | None
-    raw: F.Column
-    has_query: F.Column
-
-
-def _collaborative_inputs(model, jobs: DataFrame) -> _Collaborative:
-    """Latent query of every job, the raw affinity of each pair, and the per-job maximum of raw.
-
-    With at most MAX_DENSE_JOBS job queries (checked by a bounded collect), the
-    queries form one dense matrix and every candidate's raw scores come from
-    one matrix product per batch; the per-job maximum is a map-side-combined
-    max over those arrays.  A larger catalogue pairs factors with the
-    broadcast queries and takes the dot product per pair.
-    """
-    lat = model.latent
-    if lat.k < 1:
-        return _Collaborative(jobs.select("job_id", F.lit(None).cast("double").alias("qmax")), None,
-                              F.lit(0.0), F.lit(False))
-    dictionary = model.interactions.select("skill").distinct()
-    q = latent.job_skill_factors(job_skill_elements(jobs), lat, dictionary)
-    rows = q.limit(latent.MAX_DENSE_JOBS + 1).collect()
-    if len(rows) <= latent.MAX_DENSE_JOBS:
-        spark = jobs.sparkSession
-        index = spark.createDataFrame([(r["job_id"], i) for i, r in enumerate(rows)], "job_id string, job_ix int")
-        matrix = [list(r["q"]) for r in rows] or [[0.0] * lat.k]
-        raw = latent.raw_affinity_by_job(lat.candidate_factors, matrix)
-        qmax = raw.select(F.posexplode("raw").alias("job_ix", "r")).groupBy("job_ix").agg(F.max("r").alias("qmax"))
-        per_job = jobs.select("job_id").join(F.broadcast(index), "job_id", "left").join(
-            F.broadcast(qmax), "job_ix", "left"
-        ).select("job_id", "job_ix", "qmax")
-        return _Collaborative(per_job, raw, F.col("raw")[F.col("job_ix")], F.col("job_ix").isNotNull())
-    pair_raw = ranking.pair_with_jobs(lat.candidate_factors, q).select(
-        "job_id", latent.dot(F.col("factor"), F.col("q")).alias("raw")
-    )
-    qmax = pair_raw.groupBy("job_id").agg(F.max("raw").alias("qmax"))
-    per_job = jobs.select("job_id").join(q, "job_id", "left").join(qmax, "job_id", "left")
-    return _Collaborative(per_job, lat.candidate_factors, latent.dot(F.col("factor"), F.col("q")),
-                          F.col("q").isNotNull())
+    aliases: DataFrame
 
 
 def component_scores(model, jobs: DataFrame, aliases: DataFrame) -> Scored:
-    """skills, content (with both cosines), collaborative and feature score of every pair.
-
-    Sparse scores (skill matches and the two cosines) are folded into one map
-    per candidate and joined to the candidates on candidate_id; the pairs are
-    then expanded in place against the broadcast job table.  The N x J pair
-    table is never shuffled: downstream top-k cuts it inside each partition.
-    """
-    cands = model.candidates.select(
-        "candidate_id", "skills_list", "experience_years", "education", "expected_salary_normalized"
-    )
-    matched = matching.skills_scores(matching.match_skills(cands, jobs, aliases), jobs).persist()
-
-    docs = job_documents(jobs)
-    job_sk = model.skills.vectorise(docs, "job_id", "processed_skills_text")
-    job_ct = model.content.vectorise(docs, "job_id", "processed_full_text")
-    cos_s = cosine(job_sk, model.skills.vectors, "cos_skills")
-    cos_c = cosine(job_ct, model.content.vectors, "cos_content")
-
-    collab_in = _collaborative_inputs(model, jobs)
-    job_side = jobs.select(
-        "job_id", "min_experience", "max_experience", "preferred_education", "salary_min", "salary_max"
-    ).join(collab_in.jobs, "job_id", "left")
-
-    cand_side = cands.drop("skills_list")
-    if collab_in.candidates is not None:
-        cand_side = cand_side.join(collab_in.candidates, "candidate_id", "left")
-    for sparse, value in ((matched, "skills_score"), (cos_s, "cos_skills"), (cos_c, "cos_content")):
-        cand_side = cand_side.join(ranking.scores_by_candidate(sparse.select("job_id", "candidate_id", value), value),
-                                   "candidate_id", "left")
-
-    pairs = ranking.pair_with_jobs(cand_side, job_side)
-    raw = F.coalesce(collab_in.raw, F.lit(0.0))
-    collab = F.when(~collab_in.has_query, F.lit(0.0)).when(F.col("qmax") > 0, raw / F.col("qmax")).otherwise(raw)
-
-    lookup = ranking.score_for_job
-    cs, cc = lookup("cos_skills"), lookup("cos_content")
-    content = F.greatest(F.lit(CONTENT_FLOOR), F.lit(0.7) * cs + F.lit(0.3) * cc)
-    components = pairs.select(
-        "job_id", "candidate_id", lookup("skills_score").alias("skills_score"), cs.alias("cos_skills"),
-        cc.alias("cos_content"), content.alias("content_score"), collab.alias("collaborative_score"),
-        features.feature_columns()[3],
-    )
-    return Scored(components, matched)
+    """skills, content (with both cosines), collaborative and feature score of every pair."""
+    content = F.greatest(F.lit(CONTENT_FLOOR), F.lit(0.7) * F.col("cos_skills") + F.lit(0.3) * F.col("cos_content"))
+    parts = []
+    for block in job_blocks(jobs, model.candidates, aliases, model):
+        pairs = score_arrays(model.candidates, block, model, FIT_COLUMNS).crossJoin(
+            F.broadcast(jobs.select("job_id", *RANGE_COLUMNS).join(F.broadcast(block.jobs), "job_id")))
+        scored = pairs.select("job_id", "candidate_id", *[job_score(name).alias(name) for name in ARRAYS],
+                              features.feature_columns()[3])
+        parts.append(scored.select("job_id", "candidate_id", "skills_score", "cos_skills", "cos_content", content.alias("content_score"),
+                                   "collaborative_score", "feature_score"))
+    return Scored(reduce(DataFrame.unionByName, parts), jobs, aliases)
 
 
 def final_score(weights: Weights) -> F.Column:
@@ -148,25 +73,27 @@ def hybrid_scores(components: DataFrame, weights: Weights) -> DataFrame:
     )
 
 
-def dress(ranked: DataFrame, candidates: DataFrame, matches: DataFrame) -> DataFrame:
+def dress(ranked: DataFrame, candidates: DataFrame, scored: Scored) -> DataFrame:
     """Profile fields, cut matched labels and one-decimal percentages for ranked rows.
 
     Only the short ranked list is dressed: it is stored first, so that the
-    ranking behind it runs once, and is then broadcast to the candidate table
-    and to the match table, so neither of those moves.
+    ranking behind it runs once, and skills are matched again, with their
+    labels, for its candidates alone.
     """
     ranked = cut_lineage(ranked)
     keys = ranked.select("job_id", "candidate_id").distinct()
-    profile = candidates.join(F.broadcast(ranked.select("candidate_id").distinct()), "candidate_id").select(
+    listed = candidates.join(broadcast_if_small(ranked.select("candidate_id").distinct()), "candidate_id", "left_semi")
+    matches = matching.skills_scores(matching.match_skills(listed, scored.jobs, scored.aliases), scored.jobs)
+    profile = listed.select(
         "candidate_id", F.col("full_name").alias("name"), "email", "phone", "desired_position", "education", "major",
         "experience_years", F.col("expected_salary_normalized").alias("expected_salary"),
         F.col("status").alias("current_status"), "address", "skills", "skills_list", "skills_count",
     )
-    labels = matches.join(F.broadcast(keys), ["job_id", "candidate_id"]).select(
+    labels = matches.join(keys, ["job_id", "candidate_id"]).select(
         "job_id", "candidate_id", "matched_required", "matched_preferred"
     )
     cut = lambda c: F.transform(F.coalesce(F.col(c), F.array().cast("array<string>")), lambda l: F.substring_index(l, " (", 1))
-    out = ranked.join(F.broadcast(profile), "candidate_id", "left").join(labels, ["job_id", "candidate_id"], "left")
+    out = ranked.join(profile, "candidate_id", "left").join(labels, ["job_id", "candidate_id"], "left")
     return out.select(
         *[c for c in ranked.columns if c not in COMPONENTS and c not in ("final_score", "cos_skills", "cos_content")],
         "name", "email", "phone", "desired_position", "education", "major", "experience_years", "expected_salary",

@@ -57,20 +57,6 @@ def tfidf_vectors(term_counts: DataFrame, vocabulary: DataFrame, id_col: str) ->
     return raw.select(id_col, "term", (F.col("raw") / norm).alias("weight"))
 
 
-def cosine(job_vectors: DataFrame, cand_vectors: DataFrame, out_col: str) -> DataFrame:
-    """Sparse cosine of every job with every candidate sharing a term.
-
-    Job vectors are bounded by jobs x vocabulary and are broadcast, so the
-    candidate vectors stream past them without a shuffle on term (a hot term
-    cannot skew a task); only the per-pair sums are shuffled.
-    """
-    return (
-        cand_vectors.join(F.broadcast(job_vectors.withColumnRenamed("weight", "jw")), "term")
-        .groupBy("job_id", "candidate_id")
-        .agg(F.sum(F.col("weight") * F.col("jw")).alias(out_col))
-    )
-
-
 @dataclass
 class TextField:
     """A fitted text field: its vocabulary and document vectors."""
@@ -83,9 +69,3 @@ class TextField:
         """Weights of other documents (e.g. jobs) under this fitted vocabulary."""
         counts = document_terms(docs, id_col, text_col, self.params)
         return tfidf_vectors(counts, self.vocabulary, id_col)
-
-
-def fit_text_field(docs: DataFrame, text_col: str, n_docs: int, params: TextModelParams) -> TextField:
-    counts = document_terms(docs, "candidate_id", text_col, params)
-    vocab = fit_vocabulary(counts, n_docs, params)
-    return TextField(params, vocab, tfidf_vectors(counts, vocab, "candidate_id"))

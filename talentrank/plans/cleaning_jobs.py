@@ -18,6 +18,7 @@ from talentrank.functions.skills import parse_skills as skills_expr
 from talentrank.functions.text import normalize_text as norm_expr
 from talentrank.operators import cleaning
 from talentrank.plans import inputs
+from talentrank.session import stored
 from talentrank.sources.form_csv import read_form_csv
 
 
@@ -76,8 +77,8 @@ def candidate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned candidate table with every derived feature column."""
-    return inputs.candidates(spark, data_dir)
+    """The cleaned candidate table with every derived feature column, stored for later steps."""
+    return stored(inputs.candidates(spark, data_dir), "cleaned-candidates")
 
 
 def salary_label(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,15 @@ from talentrank.operators.text_model import TextField, document_terms, fit_vocab
 from talentrank.session import cut_lineage
 
 
+@dataclass
+class TextFields:
+    """The two fitted text fields alone, for scores that need no latent model."""
+
+    skills: TextField
+    content: TextField
+    latent: None = None
+
+
 @dataclass
 class Model:
     """A fitted model.  All tables are DataFrames; only counts live on the driver."""
@@ -59,3 +68,8 @@ def fit_model(candidates: DataFrame, stop_words: frozenset | None = None, max_ra
     skill_model.skill_factors = cut_lineage(skill_model.skill_factors)
     skill_model.candidate_factors = cut_lineage(skill_model.candidate_factors)
     return Model(cands, n, skills, content, interactions, skill_model)
+
+
+def fit_text_fields(docs: DataFrame, n_docs: int) -> TextFields:
+    """Both text fields of cleaned candidates."""
+    return TextFields(fit_text(docs, "skills_cleaned", n_docs, SKILLS_FIELD), fit_text(docs, "combined_text", n_docs, content_field()))

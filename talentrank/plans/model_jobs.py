@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +11,15 @@ from talentrank.config import DEFAULT_TOP_K, DEFAULT_WEIGHTS, SKILLS_FIELD, Weig
 from talentrank.operators import assignment, latent, ranking, scoring, similar, suggestions
 from talentrank.operators.jobs import job_documents
 from talentrank.operators import text_model as tm
-from talentrank.operators.text_model import cosine, document_terms
+from talentrank.operators.pair_scores import job_blocks, job_score, score_arrays
+from talentrank.operators.text_model import document_terms
 from talentrank.plans import inputs
-from talentrank.plans.model import Model, fit_model, fit_text
+from talentrank.plans.model import Model, fit_model, fit_text, fit_text_fields
+from talentrank.session import stored
 
 
 def _docs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
-    cands = inputs.candidates(spark, data_dir).select("candidate_id", "skills_list", "skills_cleaned", "combined_text")
+    cands = inputs.candidates(spark, data_dir).select("candidate_id", "skills_list", "skills_cleaned", "combined_text").persist()
     return cands, cands.count()
 
 
@@ -32,21 +34,20 @@ def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vocabulary of the skills field: pruned, capped at 3,000 terms, with idf."""
     docs, n = _docs(spark, data_dir)
-    return tm.fit_vocabulary(document_terms(docs, "candidate_id", "skills_cleaned", SKILLS_FIELD), n, SKILLS_FIELD)
+    return stored(tm.fit_vocabulary(document_terms(docs, "candidate_id", "skills_cleaned", SKILLS_FIELD), n, SKILLS_FIELD), "skills-vocabulary")
 
 
 def content_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vocabulary of the content field: stop words removed, 1-2 words, 5,000 terms."""
     docs, n = _docs(spark, data_dir)
     params = content_field()
-    return tm.fit_vocabulary(document_terms(docs, "candidate_id", "combined_text", params), n, params)
+    return stored(tm.fit_vocabulary(document_terms(docs, "candidate_id", "combined_text", params), n, params), "content-vocabulary")
 
 
 def tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unit-length TF-IDF weights of each candidate's skills document."""
     docs, n = _docs(spark, data_dir)
-    counts = document_terms(docs, "candidate_id", "skills_cleaned", SKILLS_FIELD)
-    return tm.tfidf_vectors(counts, tm.fit_vocabulary(counts, n, SKILLS_FIELD), "candidate_id")
+    return fit_text(docs, "skills_cleaned", n, SKILLS_FIELD).vectors
 
 
 def job_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,26 +60,12 @@ def job_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _cosines(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, n = _docs(spark, data_dir)
-    jobs = inputs.jobs(spark, data_dir)
-    jd = job_documents(jobs)
-    cand = docs.select("candidate_id")
-    for text_col, job_col, params, name in (
-        ("skills_cleaned", "processed_skills_text", SKILLS_FIELD, "cos_skills"),
-        ("combined_text", "processed_full_text", content_field(), "cos_content"),
-    ):
-        counts = document_terms(docs, "candidate_id", text_col, params)
-        vocab = tm.fit_vocabulary(counts, n, params)
-        cand_v = tm.tfidf_vectors(counts, vocab, "candidate_id")
-        job_v = tm.tfidf_vectors(document_terms(jd, "job_id", job_col, params), vocab, "job_id")
-        cand = cand.join(ranking.scores_by_candidate(cosine(job_v, cand_v, name), name), "candidate_id", "left")
-    # Pairs expand in place against the broadcast jobs; each looks its sparse
-    # cosines up in its candidate's maps, so the N x J pairs never shuffle.
-    pairs = ranking.pair_with_jobs(cand, jobs.select("job_id"))
-    return pairs.select(
-        "job_id", "candidate_id",
-        ranking.score_for_job("cos_skills").alias("cos_skills"),
-        ranking.score_for_job("cos_content").alias("cos_content"),
-    )
+    fields, jobs = fit_text_fields(docs, n), inputs.jobs(spark, data_dir)
+    # Pairs expand in place against the broadcast jobs and read their candidate's arrays, so they never shuffle.
+    parts = [score_arrays(docs, block, fields).crossJoin(F.broadcast(block.jobs)).select(
+        "job_id", "candidate_id", job_score("cos_skills").alias("cos_skills"), job_score("cos_content").alias("cos_content"))
+        for block in job_blocks(jobs, docs, inputs.aliases(spark, data_dir), fields)]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def cosine_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,8 +86,8 @@ def similar_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten other candidates most like each looked-up one, by skills and profile text."""
     cands = inputs.candidates(spark, data_dir).select("candidate_id", "full_name", "email", "skills_cleaned", "combined_text").persist()
     n = cands.count()
-    vectors = similar.blended_vectors(fit_text(cands, "skills_cleaned", n, SKILLS_FIELD).vectors,
-                                      fit_text(cands, "combined_text", n, content_field()).vectors)
+    fields = fit_text_fields(cands, n)
+    vectors = similar.blended_vectors(fields.skills.vectors, fields.content.vectors)
     return similar.similar_candidates(cands, vectors, inputs.table(spark, data_dir, "profile_lookups"))
 
 
@@ -137,9 +124,11 @@ def approx_skill_reach(spark: SparkSession, data_dir: str, relative_error: float
 
 
 def skill_svd(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The k largest singular values of the candidate-by-skill matrix."""
+    """The k largest singular values of the candidate-by-skill matrix; its skill and candidate factors are stored."""
     inter, n = _latent(spark, data_dir)
     model = latent.fit_skill_model(inter, n)
+    stored(model.skill_factors, "skill-factors")
+    stored(model.candidate_factors, "candidate-factors")
     rows = [(j + 1, float(s)) for j, s in enumerate(model.singular_values)]
     return spark.createDataFrame(rows, "component int, singular_value double")
 
@@ -206,7 +195,7 @@ def ranked_rows(model: Model, jobs: DataFrame, aliases: DataFrame, k: int = DEFA
     scored = scoring.component_scores(model, jobs, aliases)
     hybrid = scoring.hybrid_scores(scored.components, weights)
     top = ranking.top_k(hybrid, ["job_id"], "final_score", k).withColumn("rank", F.col("rank").cast("int"))
-    return scoring.dress(top, model.candidates, scored.skill_matches)
+    return scoring.dress(top, model.candidates, scored)
 
 
 def recommendation_rows(spark: SparkSession, data_dir: str) -> DataFrame:

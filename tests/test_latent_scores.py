@@ -1,39 +1,56 @@
-"""The dense matrix product of latent factors agrees with a per-pair dot
-product, and both collaborative-score paths give the same scores."""
+"""Scores from the jobs' matrices agree with plain joins of every pair, whatever the number of jobs in a block."""
 
 from __future__ import annotations
 
-import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
-from talentrank.operators import latent, scoring
+from talentrank.operators import latent, matching, pair_scores, scoring
+from talentrank.operators.jobs import job_documents, job_skill_elements
 from talentrank.plans import inputs
 from talentrank.plans.model import fit_model
 
 
-def test_raw_affinity_by_job_is_the_dot_product(spark):
-    rng = np.random.default_rng(7)
-    factors = rng.normal(size=(23, 4))
-    queries = rng.normal(size=(3, 4))
-    df = spark.createDataFrame([(i, [float(x) for x in f]) for i, f in enumerate(factors)],
-                               "candidate_id long, factor array<double>").repartition(4)
-    got = {r.candidate_id: r.raw for r in latent.raw_affinity_by_job(df, queries).collect()}
-    assert sorted(got) == list(range(23))
-    for i, f in enumerate(factors):
-        assert np.allclose(got[i], queries @ f, rtol=0, atol=1e-12)
-
-
-def test_dense_and_pairwise_collaborative_scores_agree(spark, small_dir, monkeypatch):
-    model = fit_model(inputs.candidates(spark, small_dir))
-    jobs, aliases = inputs.jobs(spark, small_dir), inputs.aliases(spark, small_dir)
-
-    def collab():
-        comp = scoring.component_scores(model, jobs, aliases).components
-        return {(r.job_id, r.candidate_id): r.collaborative_score
-                for r in comp.select("job_id", "candidate_id", "collaborative_score").collect()}
-
-    dense = collab()
-    monkeypatch.setattr(latent, "MAX_DENSE_JOBS", 0)
-    pairwise = collab()
-    assert dense.keys() == pairwise.keys() and len(dense) > 0
-    assert max(abs(dense[k] - pairwise[k]) for k in dense) < 1e-9
-    assert any(v > 0 for v in dense.values())
+def by_joins(model, jobs, aliases):
+    """(job_id, candidate_id) -> skills score, both cosines and collaborative score, each found by joining pairs."""
+    def rows(df, value):
+        return {(r.job_id, r.candidate_id): r[value] for r in df.select("job_id", "candidate_id", value).collect()}
+
+    def cosines(field, text):
+        asked = field.vectorise(job_documents(jobs), "job_id", text).withColumnRenamed("weight", "asked")
+        return rows(field.vectors.join(asked, "term").groupBy("job_id", "candidate_id").agg(F.sum(F.col("weight") * F.col("asked")).alias("c")), "c")
+
+    skills = rows(matching.skills_scores(matching.match_skills(model.candidates, jobs, aliases), jobs), "skills_score")
+    queries = latent.job_skill_factors(job_skill_elements(jobs), model.latent, model.interactions.select("skill").distinct())
+    raw = rows(model.latent.candidate_factors.crossJoin(queries).withColumn("raw", latent.dot(F.col("factor"), F.col("q"))), "raw")
+    most = {}
+    for (job, _), value in raw.items():
+        most[job] = max(most.get(job, 0.0), value)
+    scaled = {key: value / (most[key[0]] or 1.0) for key, value in raw.items()}
+    return skills, cosines(model.skills, "processed_skills_text"), cosines(model.content, "processed_full_text"), scaled
+
+
+@pytest.fixture(scope="module")
+def fitted(spark, small_dir):
+    model, jobs, aliases = fit_model(inputs.candidates(spark, small_dir)), inputs.jobs(spark, small_dir), inputs.aliases(spark, small_dir)
+    return model, jobs, aliases, by_joins(model, jobs, aliases)
+
+
+@pytest.mark.parametrize("block", [pair_scores.MAX_BLOCK_JOBS, 20])
+def test_scores_equal_joins_of_all_pairs(fitted, monkeypatch, block):
+    monkeypatch.setattr(pair_scores, "MAX_BLOCK_JOBS", block)
+    model, jobs, aliases, want = fitted
+    rows = scoring.component_scores(model, jobs, aliases).components.collect()
+    assert len(rows) == jobs.count() * model.n_candidates == len({(r.job_id, r.candidate_id) for r in rows})
+    for name, scores in zip(pair_scores.ARRAYS, want, strict=True):
+        assert any(scores.values())
+        assert max(abs(r[name] - scores.get((r.job_id, r.candidate_id), 0.0)) for r in rows) < 1e-9, name
+
+
+def test_jobs_without_skills_or_candidates_without_any_score_zero(spark):
+    candidates = spark.createDataFrame([(1, []), (2, ["baking", "Baking "])], "candidate_id long, skills_list array<string>")
+    jobs = spark.createDataFrame([("a", [], None), ("b", ["Baking", "Baking"], ["roofing"])],
+                                 "job_id string, required_skills array<string>, preferred_skills array<string>")
+    aliases = spark.createDataFrame([], "skill string, alias string, position int")
+    (block,) = pair_scores.job_blocks(jobs, candidates, aliases)
+    assert {r.candidate_id: r.skills_score for r in pair_scores.score_arrays(candidates, block).collect()} == {1: [0.0, 0.0], 2: [0.0, 1.0]}
