@@ -6,11 +6,13 @@ element's density sum adds up its children's densities; the element with the
 largest sum holds the article.  The smallest density on the way from the body to
 that element is the threshold: every child subtree above it gives up its own
 largest-sum element too, so an article split over several elements is whole.
+Where the page marks articles, a choice inside one is widened to all of it.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -22,12 +24,19 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 BLOCKS = frozenset("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form
     h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
 #: Elements that never hold article text.
-SKIPPED = frozenset("""head script style noscript template nav footer aside form button select textarea input iframe object svg canvas
+SKIPPED = frozenset("""head title script style noscript template nav footer aside button select textarea input iframe object svg canvas
     audio video menu dialog""".split())
 #: Class names, ids and roles that mark page furniture.
 FURNITURE = frozenset("""ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo
     cookie cookies disqus footer masthead menu menubar nav navbar navigation newsletter notice notices pager pagination popup promo promoted
     related search share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
+#: Parts that follow such a word in the name of its container, as in comment-list.
+CONTAINERS = frozenset("""area bar block box button buttons container content form inner item items link links list panel post posts section
+    thread wrap wrapper""".split())
+#: What a head can hold; anything else ends it.
+HEAD_PARTS = frozenset("base link meta noscript script style template title".split())
+#: What stands before an article and belongs to it.
+LEADS = frozenset("h1 h2 h3 h4 h5 h6 hgroup p".split())
 #: Open elements that a new element of the kind closes.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
           "option": {"option"}}
@@ -35,6 +44,12 @@ LIMITS = frozenset("ul ol dl table tbody thead tfoot select div article section
 KEEP_WHOLE = frozenset(("article", "main"))
 
 
+def is_furniture(name: str) -> bool:
+    """Whether a class name, id or role is that of page furniture."""
+    first, *rest = re.split("[-_]+", name)
+    return name in FURNITURE or first in FURNITURE and CONTAINERS.issuperset(rest)
+
+
 class Node:
     """An element: its parts are texts and child elements in page order."""
 
@@ -72,6 +87,8 @@ class PageParser(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag == "br":
             self.at.parts.append(" ")
+        if self.at.tag == "head" and tag not in HEAD_PARTS:
+            self._close(self.at)
         if tag in VOID or tag == "html":
             return
         if tag in BLOCKS and (paragraph := self._open({"p"}, LIMITS)):
@@ -81,7 +98,8 @@ class PageParser(HTMLParser):
         named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
         skip = tag in SKIPPED or tag == "header" and not self._open(KEEP_WHOLE, frozenset())
         skip = skip or any(k == "hidden" for k, _ in attrs)
-        furniture = not skip and tag not in ("body", "article", "main") and not FURNITURE.isdisjoint(named.split())
+        # A form may wrap the whole page, so it is judged like a name.
+        furniture = not skip and tag not in ("body", "article", "main") and (tag == "form" or any(map(is_furniture, named.split())))
         node = Node(tag, self.at, skip or furniture)
         node.named = furniture
         self.at.parts.append(node)
@@ -98,6 +116,8 @@ class PageParser(HTMLParser):
             self._close(node)
 
     def handle_data(self, data: str) -> None:
+        if self.at.tag == "head" and not data.isspace():
+            self._close(self.at)
         self.at.parts.append(data)
 
 
@@ -170,9 +190,6 @@ def content(body: Node) -> set[Node]:
     path = [best]
     while path[-1] is not body:
         path.append(path[-1].parent)
-    # A page that names its article has the boundary the densities look for.
-    if named := [n for n in path if n.tag in KEEP_WHOLE]:
-        return {named[-1]}
     threshold = min(n.density for n in path)
     chosen, stack = {best}, [body]
     while stack:
@@ -180,7 +197,30 @@ def content(body: Node) -> set[Node]:
             if child.density >= threshold and child.density > 0:
                 chosen.add(_largest(child))
                 stack.append(child)
-    return chosen
+    whole = {_marked(node, body) for node in chosen}
+    return whole | {near for node in whole if node is not body for near in _belonging(node)}
+
+
+def _marked(node: Node, body: Node) -> Node:
+    """The outermost <article> or <main> around an element, or the element itself."""
+    found = node
+    while node is not body:
+        if node.tag in KEEP_WHOLE:
+            found = node
+        node = node.parent
+    return found
+
+
+def _belonging(node: Node) -> Iterator[Node]:
+    """Headings and paragraphs just before an element, and other articles beside an article, unless they are mostly links."""
+    beside = node.parent.parts
+    for part in reversed(beside[:beside.index(node)]):
+        if isinstance(part, Node) and not part.skip:
+            if part.tag not in LEADS or 2 * part.link_chars >= part.chars:
+                break
+            yield part
+    if node.tag == "article":
+        yield from (n for n in node.parent.children() if n.tag == "article" and 2 * n.link_chars < n.chars)
 
 
 def blocks(body: Node, chosen: set[Node]) -> list[str]:

@@ -203,3 +203,28 @@ def test_calls_are_linked_ordered_and_checked(spark):
     assert [out[k].status for k in ((1, "z"), (1, "r"), (2, "x"), (2, "w"), (2, "u"))] == ["ok", "unordered", "invalid", "invalid", "unanswered"]
     assert out[2, "x"].problems == ["/a: missing", "/b: not integer"]
     assert out[1, "x"].line == '{"call":{"arguments":{"a":"é","b":1},"id":"x","name":"add"},"result":"done"}'
+
+
+def test_articles_are_whole_whatever_marks_or_wraps_them():
+    # Made-up pages.
+    text = ["A long first paragraph of the article, with enough words to be read.", "Another paragraph that says more about it, at some length.",
+            "The second story has a paragraph of its own, which is long as well."]
+    one, two, three = (f"<p>{t}</p>" for t in text)
+    pages = {
+        f"<body><form action=/><nav><a href=/>Home</a></nav><div>{one}{two}</div><input></form></body>": text[:2],
+        f"<!DOCTYPE html><head><title>no</title><meta charset=utf-8><div>{one}{two}</div>": text[:2],
+        f"<title>no</title><div>{one}{two}</div>": text[:2],
+        f"<body><article><div>{one}</div><div>{two}</div></article><article>{three}</article></body>": text,
+        f"<body><nav>no</nav><h1>Bread</h1>{one}<div class=ad>no</div><article>{two}{three}</article></body>": ["Bread", *text],
+        f"<main>{one}{two}<div class='comment-list'><p>A reader liked it, and says so here.</p></div></main>": text[:2],
+        f"<article>{one}<ul class='share-buttons'><li>Send</ul>{two}<div id=related_posts><p>Read this next</p></div></article>": text[:2],
+        f"<article>{one}<section class='related-work'>{two}</section><form><p>Sign up for letters</p></form></article>": text[:2],
+        f"<body><article>{one}{two}</article><article><a href=/next>Read the next story, about how to build an oven</a></article></body>": text[:2],
+    }
+    for page, want in pages.items():
+        assert html_text.main_text(page) == "\n\n".join(want), page
+
+
+def test_deep_and_long_pages():
+    assert html_text.main_text("<div>" * 5000 + "deep" + "</div>" * 5000) == "deep"
+    assert len(html_text.main_text("<article>" + "<p>word word</p>" * 50_000).split()) == 100_000
