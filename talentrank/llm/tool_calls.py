@@ -10,13 +10,14 @@ its result becomes one canonical JSON line: sorted keys, no spaces.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from talentrank.session import cut_lineage
+from talentrank.session import cut_lineage, stored
 
 KEY = ["conv_id", "call_id"]
 TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "array": list, "object": dict, "null": type(None)}
@@ -52,7 +53,38 @@ def errors(value: object, schema: dict, at: str = "") -> list[str]:
 
 def canonical(value: object) -> str:
     """JSON with sorted keys and no spaces; the same value always gives the same text."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    return writable(json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False))
+
+
+def writable(text: str) -> str:
+    """`text` with halves of surrogate pairs, which JSON allows alone and UTF-8 doesn't, as their escapes."""
+    return re.sub("[\ud800-\udfff]", lambda half: f"\\u{ord(half[0]):04x}", text)
+
+
+def check(arguments: str | None, schema: dict | None, tool: str | None) -> tuple[object, list[str]]:
+    """The value of a call's arguments, None if it can't be read, and what is wrong with the call."""
+    try:
+        value = json.loads(arguments)
+        found = [f"unknown tool {tool}"] if schema is None else errors(value, schema)
+        canonical(value)
+    except RecursionError:
+        return None, ["/: nested too deeply"]
+    except (TypeError, ValueError):
+        return None, [f"unknown tool {tool}"] if schema is None else ["/: not JSON"]
+    return value, [writable(e) for e in found]
+
+
+def _told_apart(calls: DataFrame) -> DataFrame:
+    """One row per call, with the id that it was given as `given`: calls without an id or a conversation stay apart.
+
+    Of calls that share an id, the one with the smallest turn, then name and arguments, counts.
+    """
+    fields = ["turn", "name", "arguments", "needs"]
+    rows = stored(calls.select(*KEY, *fields, F.monotonically_increasing_id().alias("row")), "tool-calls")
+    known = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
+    first = rows.where(known).groupBy(*KEY).agg(F.min(F.struct(*fields)).alias("call"))
+    return first.select(*KEY, F.col("call_id").alias("given"), "call.*").unionByName(
+        rows.where(~known).select("conv_id", F.concat(F.lit("\0"), "row").alias("call_id"), F.col("call_id").alias("given"), *fields))
 
 
 def steps(calls: DataFrame) -> DataFrame:
@@ -83,25 +115,21 @@ def link_calls(calls: DataFrame, results: DataFrame, tools: dict[str, dict]) ->
 
     status is the first that holds: `unordered` (see `steps`), `invalid` (unknown tool, arguments that are null,
     not JSON or break the schema), `unanswered` (no result), `ok`.  Of several results for a call the smallest text
-    counts; results without a call are left out.  Repeated calls are one.  A null id links to nothing.
+    counts; results without a call are left out.  Repeated calls are one (see `_told_apart`).  A null id links to nothing,
+    and every call with one has its row.
     Within a conversation, (step, turn, call_id) is a topological order.
     """
-    calls = calls.dropDuplicates(KEY)
+    calls = _told_apart(calls)
     answers = results.where("call_id is not null").groupBy(*KEY).agg(F.min(F.coalesce("content", F.lit(""))).alias("content"))
     linked = (calls.join(answers.hint("shuffle_hash"), KEY, "left").join(steps(calls), KEY, "left")
-              .select("conv_id", "call_id", "turn", "name", "arguments", "content", "step"))
+              .select("conv_id", F.col("given").alias("call_id"), "turn", "name", "arguments", "content",
+                      F.coalesce("step", F.when(F.coalesce(F.size("needs"), F.lit(0)) <= 0, 0)).alias("step")))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             status, problems, lines = [], [], []
             for row in batch.rename(columns={"name": "tool"}).itertuples():
-                try:
-                    arguments, found = json.loads(row.arguments), []
-                except (TypeError, ValueError):
-                    arguments, found = None, ["/: not JSON"]
-                if row.tool not in tools:
-                    found = [f"unknown tool {row.tool}"]
-                found = found or errors(arguments, tools[row.tool])
+                arguments, found = check(row.arguments, tools.get(row.tool), row.tool)
                 content = None if pd.isna(row.content) else row.content
                 status.append("unordered" if pd.isna(row.step) else "invalid" if found else "unanswered" if content is None else "ok")
                 problems.append(found)
