@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 HASHED = 1 << 18
 SAMPLE_TEXTS = 3000  # rated texts per grade that the fit reads
 DRAWS = 1 << 40  # places in the order in which rated texts are drawn
-SAMPLE_WORDS = 4000  # words of a rated text that the fit reads, from a place given by its id
 LEAST_TEXTS = 5  # sampled texts that must share a word before it gets a weight
 SURFACE = 8  # features of a text's form, beside its words
 CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
@@ -117,11 +116,9 @@ def train(docs: DataFrame, ratings: DataFrame, sample_texts: int = SAMPLE_TEXTS)
     share = rated.groupBy("grade").agg((2.0 * DRAWS * sample_texts / F.count("*")).alias("upto"))
     sample = (rated.join(F.broadcast(share), "grade").where("draw < upto").select("doc_id", "grade", "draw")
               .withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= sample_texts).drop("place", "draw"))
-    room = F.greatest(F.length("text") - 8 * SAMPLE_WORDS, F.lit(0)) + 1
-    piece = F.substring("text", (F.pmod(F.xxhash64("doc_id"), room) + 1).cast("int"), F.lit(8 * SAMPLE_WORDS))
     # At most `sample_texts` ids per grade are broadcast.
     drawn = (docs.where("text is not null").select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-             .select("doc_id", "grade", piece.alias("text")))
+             .select("doc_id", "grade", "text"))
 
     @F.pandas_udf("array<int>")
     def hashed(texts: pd.Series) -> pd.Series:
@@ -133,13 +130,17 @@ def train(docs: DataFrame, ratings: DataFrame, sample_texts: int = SAMPLE_TEXTS)
     return fit([np.asarray(a, np.int64) for a in rows["at"]], rows["grade"].to_numpy(np.int64))
 
 
-def score(docs: DataFrame, model: GradeModel, select_from: int | None = None, least: float = 0.5) -> DataFrame:
+def score(docs: DataFrame, model: GradeModel | None, select_from: int | None = None, least: float = 0.5) -> DataFrame:
     """doc_id, expected_grade, tail_probability and kept of every row.
 
     The tail probability is that of grade `select_from` (default: the best) or
     better; a text is kept at `least` or more.  Null and empty texts are
-    judged by their form alone and are never kept.
+    judged by their form alone and are never kept.  Without a model nothing has
+    a grade and nothing is kept.
     """
+    if model is None:
+        none = F.lit(None).cast("double")
+        return docs.select("doc_id", none.alias("expected_grade"), none.alias("tail_probability"), F.lit(False).alias("kept"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
     grade = len(model.thresholds) if select_from is None else select_from
 
