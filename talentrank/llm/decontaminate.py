@@ -14,6 +14,9 @@ edits.  The steps for each document:
    of about 99% at the largest distance allowed.
 4. Verify every candidate by its exact edit distance.
 
+An item of fewer than MIN_ITEM_WORDS words leaves no room for edits, so it is
+looked up as it is.
+
 Benchmarks of any size are searched in blocks of BLOCK_ITEMS items; only one
 block at a time is sent to the executors.
 """
@@ -68,8 +71,12 @@ class ItemIndex:
         self.vocabulary: dict[bytes, int] = {}
         self.max_edits = max_edits
         self.items: list[tuple[int, np.ndarray]] = []
+        self.short: dict[int, dict[tuple[bytes, ...], list[int]]] = defaultdict(lambda: defaultdict(list))  # by length and words
         for item_id, text in items:
-            if len(words := tokens(text)) >= MIN_ITEM_WORDS:
+            words = tokens(text)
+            if 0 < len(words) < MIN_ITEM_WORDS:
+                self.short[len(words)][tuple(words)].append(item_id)
+            elif words:
                 self.items.append((item_id, np.array([self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words])))
         if not self.items:
             return
@@ -140,6 +147,18 @@ class ItemIndex:
 
     def find(self, text: str | None) -> list[tuple[int, int, int]]:
         """(item_id, distance, first word) of every item that the text holds."""
+        return sorted([*self._find_short(text), *self._find_long(text)], key=lambda hit: (hit[0] is None, hit[0] or 0))
+
+    def _find_short(self, text: str | None) -> Iterator[tuple[int, int, int]]:
+        words = tokens(text) if self.short else []
+        for length, known in self.short.items():
+            first: dict[tuple[bytes, ...], int] = {}
+            for at, own in enumerate(zip(*(words[i:] for i in range(length)), strict=False)):
+                if own in known:
+                    first.setdefault(own, at)
+            yield from ((item_id, 0, at) for own, at in first.items() for item_id in known[own])
+
+    def _find_long(self, text: str | None) -> list[tuple[int, int, int]]:
         if not self.items or (windows := self._windows(text)) is None:
             return []
         ids, starts, lengths = windows
@@ -161,15 +180,16 @@ class ItemIndex:
                     distance, end = edit_distance(item, ids[first:done + len(item) + slack])
                     if distance <= slack and (item_id not in found or distance < found[item_id][0]):
                         found[item_id] = (distance, max(0, first + end - len(item)))
-        return [(item_id, *where) for item_id, where in sorted(found.items())]
+        return [(item_id, *where) for item_id, where in found.items()]
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, max_edits: float = MAX_EDITS, block_items: int = BLOCK_ITEMS) -> DataFrame:
     """(doc_id, item_id, distance, first_word) for every benchmark item that a document holds.
 
-    A null or empty text holds nothing.  Items of fewer than MIN_ITEM_WORDS
-    words, null items among them, are common phrases rather than passages and
-    match nothing.  Repeated items and repeated rows are each reported.
+    A null or empty text holds nothing, and no text holds a null or empty item.
+    Items of fewer than MIN_ITEM_WORDS words are found word for word, with
+    distance 0; leave them out of `benchmark` if they are common phrases.
+    Repeated items and repeated rows are each reported.
     """
     items = benchmark.select("item_id", "text").where("text is not null")
     blocks = max(1, -(-items.count() // block_items))

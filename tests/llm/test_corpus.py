@@ -54,7 +54,7 @@ def test_passages_are_found_whole_edited_and_not_elsewhere(spark):
     word = lambda: "".join(rng.choices("abcdefghij", k=4))
     items = [[word() for _ in range(rng.randint(16, 60))] for _ in range(30)]
     bench = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)] + [(90, None), (91, "too short")], "item_id long, text string")
-    rows = [(100, None, None, None), (101, "", None, None), (None, "too short", None, None)]
+    rows = [(100, None, None, None), (101, "", None, None), (91, "not, Too short!", None, None), (102, "short too", None, None)]
     for i, item in enumerate(items):
         edited = list(item)
         for _ in range(int(0.125 * len(item))):
@@ -63,6 +63,8 @@ def test_passages_are_found_whole_edited_and_not_elsewhere(spark):
         rows.append((i, " ".join([*around[:i * 5], *(item if i % 2 else edited), *around[i * 5:]]).upper() + ".", None, None))
         rows.append((1000 + i, " ".join(around + item[: len(item) // 2]), None, None))
     found = {(r.doc_id, i) for r in decontaminate.contaminated(spark.createDataFrame(rows, DOCS), bench).collect() for i in r.item_ids}
+    assert (91, 91) in found  # a short item, word for word
+    found.remove((91, 91))
     assert found <= {(i, i) for i in range(30)}
     assert {(i, i) for i in range(1, 30, 2)} <= found and len(found) >= 29
 
@@ -228,3 +230,42 @@ def test_articles_are_whole_whatever_marks_or_wraps_them():
 def test_deep_and_long_pages():
     assert html_text.main_text("<div>" * 5000 + "deep" + "</div>" * 5000) == "deep"
     assert len(html_text.main_text("<article>" + "<p>word word</p>" * 50_000).split()) == 100_000
+
+
+def test_recall_of_edited_passages():
+    rng = random.Random(12)
+    word = lambda: "".join(rng.choices("abcdefghij", k=4))
+    items = [[word() for _ in range(n)] for n in (1, 3, 7, 8, 9, 16, 40, 120) for _ in range(10)]
+    index = decontaminate.ItemIndex([(i, " ".join(words)) for i, words in enumerate(items)])
+    met = 0
+    for i, item in enumerate(items):
+        edited = list(item)
+        for _ in range(int(decontaminate.MAX_EDITS * len(item))):  # replaced, dropped or doubled words
+            at = rng.randrange(len(edited))
+            edited[at:at + 1] = rng.choice([["made-up"], [], [edited[at]] * 2])
+        around = [word() for _ in range(60)]
+        met += i in [found for found, *_ in index.find(" ".join([*around[:20], *edited, *around[20:]]))]
+    assert met >= 0.97 * len(items)
+
+
+def test_odd_calls_are_kept_and_told_apart(spark):
+    # Made-up calls: half a surrogate pair, endless nesting, and calls without an id.
+    deep = "[" * 100_000 + "]" * 100_000
+    calls = spark.createDataFrame([
+        (1, "x", 1, "add", r'{"a":"\ud800"}', None), (1, "y", 2, "add", deep, None), (1, None, 3, "add", '{"a":1}', None),
+        (1, None, 3, "add", '{"a":1}', ["x"]), (1, None, 3, "add", '{"a":1}', ["x"]), (None, "z", 4, "add", '{"a":1}', None),
+        (1, "x", 9, "add", "{}", None)], "conv_id long, call_id string, turn long, name string, arguments string, needs array<string>")
+    results = spark.createDataFrame([(1, "x", "done"), (1, None, "lost"), (None, "z", "lost")], "conv_id long, call_id string, content string")
+    out = tool_calls.link_calls(calls, results, {"add": {"type": "object"}}).collect()
+    assert sorted((r.conv_id or 0, r.call_id or "", r.turn, r.step, r.status) for r in out) == [
+        (0, "z", 4, 0, "unanswered"), (1, "", 3, 0, "unanswered"), (1, "", 3, 1, "unanswered"), (1, "", 3, 1, "unanswered"),
+        (1, "x", 1, 0, "ok"), (1, "y", 2, 0, "invalid")]
+    assert r'{"a":"\ud800"}' in next(r.line for r in out if r.call_id == "x")
+    assert next(r.problems for r in out if r.call_id == "y") == ["/: nested too deeply"]
+
+
+def test_without_two_grades_nothing_is_kept(spark):
+    docs = spark.createDataFrame([(1, "bread", 2), (2, None, None)], "doc_id long, text string, grade int")
+    for rows in (docs, docs.limit(0)):
+        assert graded_quality.train(rows, rows) is None
+        assert [(r.expected_grade, r.kept) for r in graded_quality.score(rows, None).collect()] == [(None, False)] * rows.count()
