@@ -1,11 +1,11 @@
 """Latent skill model: an uncentred truncated SVD of the candidate-by-skill matrix.
 
 A is the 0/1 matrix with one row per candidate and one column per
-dictionary skill.  Spark's distributed RowMatrix computes the top-k right
-singular vectors V (k <= 50).  The N x S reconstruction A V V^T is never
-built: a candidate's factor is u = (A V)[c] = the sum of V over its own
-skills, and every prediction is a dot product of u with a row of V (or with
-a job's mean skill factor), computed only for the pairs that are needed.
+dictionary skill.  V has its top-k right singular vectors (k <= 50).  The
+N x S reconstruction A V V^T is never built: a candidate's factor is
+u = (A V)[c] = the sum of V over its own skills, and every prediction is a dot
+product of u with a row of V (or with a job's mean skill factor), computed only
+for the pairs that are needed.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from talentrank.config import MAX_RANK
 from talentrank.functions.skills import skill_key
 from talentrank.plans.sizing import broadcast_if_small
+from talentrank.session import cut_lineage
 
 # Skill factors (S rows of k doubles) are broadcast only up to this many skills.
 MAX_BROADCAST_FACTORS = 250_000
@@ -79,42 +80,59 @@ class SkillModel:
     candidate_factors: DataFrame
 
 
-# Up to this many skills the S x S Gram matrix is formed by one distributed
-# tree aggregation and decomposed on the driver; beyond it Spark's ARPACK
-# solver runs with distributed matrix-vector products.
+# Up to this many skills one task decomposes their co-occurrence matrix; beyond
+# it Spark's ARPACK solver runs with distributed matrix-vector products.
 MAX_GRAM_SKILLS = 8_000
 
 
-def _top_right_singular(matrix, k: int, n_skills: int) -> tuple[list[float], np.ndarray]:
-    """k largest singular values (descending) and right singular vectors (S x k)."""
-    if n_skills <= MAX_GRAM_SKILLS:
-        gram = matrix.computeGramianMatrix().toArray()
+def _decompose_counts(indexed: DataFrame, k: int, n_skills: int) -> DataFrame:
+    """(idx, factor, sigma): the k right singular vectors and values from how often two skills occur together.
+
+    `indexed` has a row (candidate_id, idx) per interaction.  The counts combine before they are shuffled, and
+    no more than n_skills x n_skills of them reach the task that decomposes them.
+    """
+    own = indexed.groupBy("candidate_id").agg(F.collect_list("idx").alias("own"))
+    pairs = own.select("own", F.explode("own").alias("i")).select("i", F.explode("own").alias("j")).where("i <= j")
+    counts = pairs.groupBy("i", "j").agg(F.count("*").alias("n")).repartition(1)
+
+    def decompose(batches):
+        gram = np.zeros((n_skills, n_skills))
+        for batch in batches:
+            gram[batch["i"], batch["j"]] = gram[batch["j"], batch["i"]] = batch["n"]
         values, vectors = np.linalg.eigh(gram)
-        order = np.argsort(values)[::-1][:k]
-        sigma = [float(np.sqrt(max(values[i], 0.0))) for i in order]
-        return sigma, vectors[:, order]
-    svd = matrix.computeSVD(k, computeU=False)
-    sigma = [float(x) for x in svd.s.toArray()]
-    v = svd.V.toArray()
-    if len(sigma) < k:
-        # A rank below k: the missing singular values are zero and their
-        # vectors add nothing to A V V^T.
-        v = np.hstack([v, np.zeros((n_skills, k - len(sigma)))])
-        sigma += [0.0] * (k - len(sigma))
-    return sigma, v
+        sigma = np.sqrt(np.maximum(values[::-1][:k], 0.0))
+        yield pd.DataFrame({"idx": np.arange(n_skills), "factor": list(vectors[:, ::-1][:, :k]), "sigma": [sigma] * n_skills})
 
+    return counts.mapInPandas(decompose, "idx int, factor array<double>, sigma array<double>")
 
-def fit_skill_model(interactions: DataFrame, n_candidates: int, max_rank: int = MAX_RANK, dictionary: DataFrame | None = None) -> SkillModel:
-    """Fit the truncated SVD with Spark's distributed RowMatrix.
 
-    The dictionary (by default the skills of the interactions) is indexed in sorted order with a distributed
-    zipWithIndex; each candidate becomes one sparse row.  RowMatrix computes the Gram matrix by tree aggregation when S
-    is small and runs ARPACK with distributed matrix-vector products otherwise.  Only V (S x k) and the singular values
-    come back to the driver; V goes out again as one broadcast matrix, and the tasks give every skill its row.
-    """
+def _decompose_rows(indexed: DataFrame, k: int, n_skills: int) -> DataFrame:
+    """The same by Spark's RowMatrix, for dictionaries whose co-occurrences would not fit a task."""
     from pyspark.mllib.linalg import Vectors
     from pyspark.mllib.linalg.distributed import RowMatrix
 
+    spark = indexed.sparkSession
+    rows = indexed.groupBy("candidate_id").agg(F.sort_array(F.collect_list("idx")).alias("idx")).rdd.map(
+        lambda r, s=n_skills: Vectors.sparse(s, r.idx, [1.0] * len(r.idx)))
+    svd = RowMatrix(rows).computeSVD(k, computeU=False)
+    # A rank below k: the missing singular values are zero and their vectors add nothing to A V V^T.
+    found = svd.V.toArray()
+    shared = spark.sparkContext.broadcast((np.hstack([found, np.zeros((n_skills, k - found.shape[1]))]), np.pad(svd.s.toArray(), (0, k - found.shape[1]))))
+
+    def attach(batches):
+        v, sigma = shared.value
+        for batch in batches:
+            yield pd.DataFrame({"idx": batch["id"], "factor": list(v[batch["id"]]), "sigma": [sigma] * len(batch)})
+
+    return spark.range(n_skills).mapInPandas(attach, "idx int, factor array<double>, sigma array<double>")
+
+
+def fit_skill_model(interactions: DataFrame, n_candidates: int, max_rank: int = MAX_RANK, dictionary: DataFrame | None = None) -> SkillModel:
+    """Fit the truncated SVD of the candidate-by-skill matrix.
+
+    The dictionary (by default the skills of the interactions) is indexed in sorted order with a distributed
+    zipWithIndex.  The factors stay in Spark; only the k singular values come back to the driver.
+    """
     spark = interactions.sparkSession
     skills = (interactions if dictionary is None else dictionary).select("skill").distinct().orderBy("skill")
     indexed = skills.rdd.zipWithIndex().map(lambda t: (t[0][0], int(t[1])))
@@ -127,20 +145,12 @@ def fit_skill_model(interactions: DataFrame, n_candidates: int, max_rank: int =
         index.unpersist()
         return SkillModel(0, n_candidates, n_skills, [], empty_sf, empty_cf)
 
-    rows = (
-        interactions.join(index, "skill")
-        .groupBy("candidate_id")
-        .agg(F.sort_array(F.collect_list("idx")).alias("idx"))
-        .rdd.map(lambda r, s=n_skills: Vectors.sparse(s, r.idx, [1.0] * len(r.idx)))
-    )
-    sigma, v = _top_right_singular(RowMatrix(rows), k, n_skills)
-    shared = spark.sparkContext.broadcast(v)
-
-    def with_factors(batches):
-        for batch in batches:
-            yield pd.DataFrame({"skill": batch["skill"], "factor": list(shared.value[batch["idx"].to_numpy()])})
-
-    skill_factors = index.mapInPandas(with_factors, "skill string, factor array<double>")
+    indexed = interactions.join(index, "skill").select("candidate_id", "idx")
+    decompose = _decompose_counts if n_skills <= MAX_GRAM_SKILLS else _decompose_rows
+    # Stored, since a second run could turn the signs of the vectors.
+    found = cut_lineage(decompose(indexed, k, n_skills))
+    sigma = [float(x) for x in found.select("sigma").first()[0]]
+    skill_factors = index.join(found, "idx").select("skill", "factor")
     candidate_factors = summed_factors(
         interactions.join(broadcast_if_small(skill_factors, MAX_BROADCAST_FACTORS), "skill"), "candidate_id", "factor", k
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from talentrank.session import cut_lineage
+from talentrank.session import cut_lineage, stored
 from talentrank.sources.tables import INTAKE_ROWS
 
 # Columns that a file may name; what else it names is left out.
@@ -30,8 +30,9 @@ def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
     width = first.agg(F.max(F.regexp_count("line", F.lit(",")))).first()[0] or 0
     cells = [f"c{i}" for i in range(width + 1)]
     schema = T.StructType([*(T.StructField(c, T.StringType()) for c in cells), T.StructField("upload_id", T.LongType())])
-    records = spark.read.schema(schema).csv(folder, multiLine=True, escape='"').select(
-        "upload_id", F.array(*cells).alias("cells"), F.monotonically_increasing_id().alias("at"))
+    # Stored with their numbers, since another scan may deal the files to other tasks and number them anew.
+    records = stored(spark.read.schema(schema).csv(folder, multiLine=True, escape='"').select(
+        "upload_id", F.array(*cells).alias("cells"), F.monotonically_increasing_id().alias("at")), "upload-records")
     name = lambda cell: F.lower(F.trim(F.replace(cell, F.lit(BYTE_ORDER_MARK))))
     # Stored, so that the join below can split a file with very many rows.
     files = cut_lineage(records.groupBy("upload_id").agg(F.min("at").alias("first"), F.transform(F.min_by("cells", "at"), name).alias("headers")))

@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from talentrank.operators import similar, suggestions
+from talentrank.operators import latent, similar, suggestions
 from talentrank.operators.assignment import assign_candidates
 from talentrank.operators.latent import fit_skill_model, skill_interactions
 
@@ -54,6 +54,16 @@ def test_suggestions_are_the_best_skills_not_listed(spark, candidates, lists, mo
     assert [got[102, r] for r in (1, 2, 3)] == [got[103, r] for r in (1, 2, 3)]
 
 
+def test_both_decompositions_agree(spark, candidates, lists, monkeypatch):
+    interactions = skill_interactions(candidates)
+    models = [fit_skill_model(interactions, len(lists), 3)]
+    monkeypatch.setattr(latent, "MAX_GRAM_SKILLS", 0)
+    models.append(fit_skill_model(interactions, len(lists), 3))
+    assert models[0].singular_values == pytest.approx(models[1].singular_values)
+    one, other = ({(r.candidate_id, r.skill): r.affinity for r in latent.predicted_affinity(interactions, m).collect()} for m in models)
+    assert one == pytest.approx(other, abs=1e-9) and any(one.values())
+
+
 def test_no_model_suggests_nothing(spark):
     interactions = spark.createDataFrame([(1, "baking"), (2, "baking")], "candidate_id long, skill string")
     assert suggestions.suggest_skills(interactions, fit_skill_model(interactions, 2)).count() == 0
