@@ -78,11 +78,11 @@ def with_candidate_features(raw: DataFrame, as_of: _dt.date = DEFAULT_AS_OF) ->
     return staged.drop("_position_norm", "_major_norm")
 
 
-def clean_candidates(scanned: DataFrame, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """The cleaned candidate table: filled text columns plus every derived feature."""
-    derived = with_candidate_features(scanned.select("candidate_id", *TEXT_COLUMNS), as_of)
+def clean_candidates(scanned: DataFrame, as_of: _dt.date = DEFAULT_AS_OF, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The cleaned candidate table: filled text columns plus every derived feature, and the columns in `keep` as they are."""
+    derived = with_candidate_features(scanned.select("candidate_id", *TEXT_COLUMNS, *keep), as_of)
     filled = {c: F.coalesce(F.col(c), F.lit(v)) for c, v in CANDIDATE_DEFAULTS.items()}
-    return derived.withColumns(filled).select(*CLEAN_COLUMNS)
+    return derived.withColumns(filled).select(*CLEAN_COLUMNS, *keep)
 
 
 def candidate_documents(scanned: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ def salary_part(salary: Column, sal_min: Column, sal_max: Column) -> Column:
     lo = F.coalesce(sal_min, F.lit(OPEN_SALARY_MIN)).cast("double")
     hi = F.coalesce(sal_max, F.lit(OPEN_SALARY_MAX)).cast("double")
     s = salary.cast("double")
-    raw = F.when((s >= lo) & (s <= hi), F.lit(0.3)).when(s < lo, s / lo).otherwise(lo / s)
+    raw = F.when((s >= lo) & (s <= hi), F.lit(0.3)).when(s < lo, F.try_divide(s, lo)).otherwise(lo / s)
     return F.least(F.greatest(raw, F.lit(0.1)), F.lit(0.3))
 
 

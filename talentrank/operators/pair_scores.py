@@ -8,7 +8,7 @@ shuffled, and a pair finds its score by the job's number.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -24,18 +24,20 @@ MAX_BLOCK_JOBS = 2_000  # jobs scored together, and
 MAX_CELLS = 20_000_000  # numbers of one of their matrices
 BATCH_CELLS = 2_000_000  # numbers of one of a batch's matrices
 PREFERRED_SHARE = 0.3
+LABEL_SUFFIX = {credit: suffix for _, credit, suffix in matching.TIERS.values()}
 
 ARRAYS = ("skills_score", "cos_skills", "cos_content", "collaborative_score")
 
 
 @dataclass
 class SkillCredits:
-    """What each candidate skill earns for each job skill.  Job skills stand together by list; `lists` are (job number,
-    is preferred, first job skill, number of job skills)."""
+    """What each candidate skill earns for each job skill.  Job skills (`asked`, as written) stand together by list;
+    `lists` are (job number, is preferred, first job skill, number of job skills)."""
 
     row: dict[str, int]
     credit: np.ndarray
     lists: np.ndarray
+    asked: list[str]
 
     def scores(self, own: pd.Series, jobs: int) -> np.ndarray:
         """Required plus 0.3 x preferred credit of each candidate's skills for each job."""
@@ -52,6 +54,14 @@ class SkillCredits:
                 out[np.ix_(some, job[at])] += factor * share[:, at]
         return out
 
+    def missing(self, own: Iterable[str], first: int, size: int) -> list[str]:
+        """The job skills of one list that no label of a skill matched by `own` names, in the job's order."""
+        asked = self.asked[first:first + size]
+        known = [self.row[s] for s in own if s in self.row]
+        best = self.credit[known, first:first + size].max(0) if known else np.zeros(size)
+        labels = [(skill + LABEL_SUFFIX[credit]).lower() for skill, credit in zip(asked, best, strict=True) if credit > 0]
+        return [skill for skill in asked if skill is not None and not any(skill.lower() in label for label in labels)]
+
 
 @dataclass
 class TermWeights:
@@ -93,7 +103,7 @@ def skill_credits(jobs: DataFrame, number: dict[str, int], dictionary: DataFrame
     for rkey, ckey, tier in zip(matches["rkey"], matches["ckey"], matches["tier"], strict=True):
         credit[row[ckey], asked[rkey]] = matching.TIERS[tier][1]
     lists = [(job, kind == "preferred", own.index[0], len(own)) for (job, kind), own in elements.groupby(["job", "list"])]
-    return SkillCredits(row, credit, np.array(lists, int).reshape(-1, 4))
+    return SkillCredits(row, credit, np.array(lists, int).reshape(-1, 4), elements["skill"].tolist())
 
 
 def term_weights(vectors: DataFrame, number: dict[str, int]) -> TermWeights:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from talentrank.config import Weights
@@ -36,12 +36,21 @@ class Scored:
     aliases: DataFrame
 
 
-def component_scores(model, jobs: DataFrame, aliases: DataFrame) -> Scored:
-    """skills, content (with both cosines), collaborative and feature score of every pair."""
-    content = F.greatest(F.lit(CONTENT_FLOOR), F.lit(0.7) * F.col("cos_skills") + F.lit(0.3) * F.col("cos_content"))
+def content_score(cos_skills: Column, cos_content: Column) -> Column:
+    return F.greatest(F.lit(CONTENT_FLOOR), F.lit(0.7) * cos_skills + F.lit(0.3) * cos_content)
+
+
+def component_scores(model, jobs: DataFrame, aliases: DataFrame, newcomers=None) -> Scored:
+    """skills, content (with both cosines), collaborative and feature score of every pair.
+
+    With `newcomers` (see plans.model.newcomer_model) their candidates are scored instead of the model's own, by its
+    vocabularies, its skill factors and its own candidates' largest affinity for each job.
+    """
+    scored_by = newcomers or model
+    content = content_score(F.col("cos_skills"), F.col("cos_content"))
     parts = []
-    for block in job_blocks(jobs, model.candidates, aliases, model):
-        pairs = score_arrays(model.candidates, block, model, FIT_COLUMNS).crossJoin(
+    for block in job_blocks(jobs, scored_by.candidates, aliases, model):
+        pairs = score_arrays(scored_by.candidates, block, scored_by, FIT_COLUMNS).crossJoin(
             F.broadcast(jobs.select("job_id", *RANGE_COLUMNS).join(F.broadcast(block.jobs), "job_id")))
         scored = pairs.select("job_id", "candidate_id", *[job_score(name).alias(name) for name in ARRAYS],
                               features.feature_columns()[3])
@@ -50,12 +59,13 @@ def component_scores(model, jobs: DataFrame, aliases: DataFrame) -> Scored:
     return Scored(reduce(DataFrame.unionByName, parts), jobs, aliases)
 
 
-def final_score(weights: Weights) -> F.Column:
+def blend(weights: Weights, skills: Column, content: Column, collaborative: Column, feature: Column) -> Column:
     w = weights.check()
-    return (
-        F.lit(w.skills) * F.col("skills_score") + F.lit(w.content) * F.col("content_score")
-        + F.lit(w.collaborative) * F.col("collaborative_score") + F.lit(w.feature) * F.col("feature_score")
-    )
+    return F.lit(w.skills) * skills + F.lit(w.content) * content + F.lit(w.collaborative) * collaborative + F.lit(w.feature) * feature
+
+
+def final_score(weights: Weights) -> Column:
+    return blend(weights, *[F.col(name) for name in COMPONENTS])
 
 
 def weighted_score() -> F.Column:

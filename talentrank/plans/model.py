@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from talentrank.config import MAX_RANK, MODEL_VERSION, SKILLS_FIELD, content_field
 from talentrank.operators import latent
 from talentrank.operators.text_model import TextField, document_terms, fit_vocabulary, tfidf_vectors
+from talentrank.plans.sizing import broadcast_if_small
 from talentrank.session import cut_lineage
 
 
@@ -73,3 +74,19 @@ def fit_model(candidates: DataFrame, stop_words: frozenset | None = None, max_ra
 def fit_text_fields(docs: DataFrame, n_docs: int) -> TextFields:
     """Both text fields of cleaned candidates."""
     return TextFields(fit_text(docs, "skills_cleaned", n_docs, SKILLS_FIELD), fit_text(docs, "combined_text", n_docs, content_field()))
+
+
+def newcomer_model(model: Model, newcomers: DataFrame) -> Model:
+    """The fitted model over other cleaned candidates; nothing is refitted.
+
+    Their texts are weighted under the model's vocabularies and their latent factors summed from its skill factors, so
+    terms and skills that it doesn't know add nothing.
+    """
+    texts = {name: replace(field, vectors=field.vectorise(newcomers, "candidate_id", text))
+             for name, field, text in (("skills", model.skills, "skills_cleaned"), ("content", model.content, "combined_text"))}
+    held = latent.skill_interactions(newcomers)
+    known = model.latent
+    if known.k > 0:
+        factors = broadcast_if_small(known.skill_factors, latent.MAX_BROADCAST_FACTORS)
+        known = replace(known, candidate_factors=latent.summed_factors(held.join(factors, "skill"), "candidate_id", "factor", known.k))
+    return replace(model, candidates=newcomers, interactions=held, latent=known, **texts)

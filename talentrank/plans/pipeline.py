@@ -12,15 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentrank.config import DEFAULT_AS_OF, DEFAULT_TOP_K, DEFAULT_WEIGHTS, Weights
+from talentrank.functions.numbers import rank_key
 from talentrank.operators import insights, intake, latent, ranking, scoring
 from talentrank.operators import requests as req
 from talentrank.operators.cleaning import CLEAN_COLUMNS, clean_candidates
+from talentrank.operators.job_choice import best_jobs
 from talentrank.operators.jobs import JOB_COLUMNS, job_texts, upsert_jobs
-from talentrank.plans import inputs
-from talentrank.plans.model import Model, fit_model
+from talentrank.operators.people import group_people
+from talentrank.operators.updates import UPDATED_COLUMNS
+from talentrank.plans import inputs, job_table
+from talentrank.plans.model import Model, fit_model, newcomer_model
 from talentrank.plans.model_jobs import ranked_rows
-from talentrank.plans.pool import ImportRun, add_to_pool, create_pool
+from talentrank.plans.pool import ImportRun, add_to_pool, create_pool, update_pool
 from talentrank.plans.shortlist_jobs import merge_shortlists, renew_shortlists
+from talentrank.plans.sizing import broadcast_if_small
 from talentrank.session import cut_lineage, run_folder
 from talentrank.sources import exports, model_store
 from talentrank.sources.upload_csv import read_uploads
@@ -91,6 +96,51 @@ def rank_current_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_edited_jobs(spark, model_dir, inputs.table(spark, data_dir, "job_edits"), os.path.join(folder, "jobs"))
 
 
+def jobs_for_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five current jobs that suit each candidate best, and the required skills that the candidate lacks for each."""
+    current = cut_lineage(upsert_jobs(inputs.jobs(spark, data_dir), inputs.table(spark, data_dir, "job_edits")).select(*JOB_COLUMNS))
+    return best_jobs(fit_model(inputs.candidates(spark, data_dir)), current, inputs.aliases(spark, data_dir))
+
+
+def place_newcomers(spark: SparkSession, model_dir: str, newcomers: DataFrame, k: int = DEFAULT_TOP_K) -> DataFrame:
+    """Jobs for which newcomers would be among the top k of a stored model's candidates, which is not refitted.
+
+    `newcomers` are rows of the cleaned candidate table.  A newcomer's place is 1 plus the number of the model's
+    candidates with a higher score for the job; newcomers don't compete with each other.
+    """
+    model, jobs, aliases = model_store.load_model(spark, model_dir)
+    ranked = scoring.hybrid_scores(scoring.component_scores(model, jobs, aliases).components, DEFAULT_WEIGHTS)
+    listed = ranking.top_k(ranked, ["job_id"], "final_score", k).groupBy("job_id").agg(
+        F.collect_list(rank_key(F.col("final_score"))).alias("listed"))
+    scores = scoring.component_scores(model, jobs, aliases, newcomer_model(model, newcomers)).components
+    place = 1 + F.size(F.filter(F.coalesce("listed", F.array()), lambda s: s > rank_key(F.col("final_score"))))
+    return scoring.hybrid_scores(scores, DEFAULT_WEIGHTS).join(broadcast_if_small(listed), "job_id", "left").select(
+        "job_id", "candidate_id", place.alias("place"), "final_score").where(F.col("place") <= k)
+
+
+def place_new_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a model of the applicants, then place the accepted rows of the intake batch on the jobs' top fives."""
+    applicants, folder = inputs.applicants(spark, data_dir), run_folder(spark, "model")
+    model_store.save_model(fit_model(clean_candidates(applicants)), inputs.jobs(spark, data_dir), inputs.aliases(spark, data_dir), folder)
+    newcomers = cut_lineage(intake.accepted_candidates(inputs.table(spark, data_dir, "intake_rows"), applicants))
+    placed = place_newcomers(spark, folder, newcomers.drop("submitted_at", *intake.ROW_KEY))
+    return placed.join(newcomers.select("candidate_id", *intake.ROW_KEY), "candidate_id").select("job_id", *intake.ROW_KEY, "place", "final_score")
+
+
+def shortlist_people(spark: SparkSession, data_dir: str, k: int = DEFAULT_TOP_K) -> DataFrame:
+    """Top k persons of every job: repeat applications count as one person, judged by the latest one.
+
+    Earlier applications take no part in fitting either.
+    """
+    applicants = inputs.applicants(spark, data_dir)
+    latest = cut_lineage(group_people(applicants).where("is_latest"))
+    pool = cut_lineage(clean_candidates(applicants.join(latest, "candidate_id", "left_semi")))
+    scored = scoring.component_scores(fit_model(pool), inputs.jobs(spark, data_dir), inputs.aliases(spark, data_dir))
+    top = ranking.top_k(scoring.hybrid_scores(scored.components, DEFAULT_WEIGHTS), ["job_id"], "final_score", k)
+    return top.join(latest, "candidate_id").select(
+        "job_id", F.col("rank").cast("int"), "person_id", "candidate_id", "applications", "final_score")
+
+
 @dataclass
 class TrainRun:
     folder: str
@@ -184,7 +234,7 @@ def import_batch(spark: SparkSession, applicants: DataFrame, intake_rows: DataFr
 
 def refit_after_import(run: ImportRun, jobs: DataFrame, aliases: DataFrame, folder: str) -> Model:
     """Refit every model once on the grown pool and store it."""
-    model = fit_model(run.pool.drop(*intake.ROW_KEY))
+    model = fit_model(run.pool.drop("submitted_at", *intake.ROW_KEY))
     model_store.save_model(model, jobs, aliases, os.path.join(folder, "model"))
     return model_store.load_model(run.pool.sparkSession, os.path.join(folder, "model"))[0]
 
@@ -210,6 +260,21 @@ def grow_pool(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.pool.select("candidate_id", *intake.ROW_KEY, *[c for c in CLEAN_COLUMNS[1:] if c not in ("birth_date", "expected_salary")])
 
 
+def update_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the applicants as a pool and update the profiles for which the intake batch has newer values."""
+    folder = run_folder(spark, "pool")
+    create_pool(inputs.applicants(spark, data_dir), folder)
+    return update_pool(spark, inputs.table(spark, data_dir, "intake_rows"), folder).select(
+        "candidate_id", *UPDATED_COLUMNS, "skills_list", "skills_count", "experience_years", "expected_salary_normalized")
+
+
+def apply_job_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the postings as a job table, apply the job-form edits to it, and tell what each one did."""
+    folder = run_folder(spark, "job-table")
+    job_table.create_job_table(inputs.jobs(spark, data_dir), folder)
+    return job_table.apply_edits(spark, inputs.table(spark, data_dir, "job_edits"), folder)
+
+
 def refresh_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit both vocabularies and the latent model on the pool grown by the intake batch;
     returns the refreshed model's summary."""
