@@ -4,7 +4,8 @@ The mix is a sequence of slots.  Slot i belongs to the source whose share of the
 unit interval holds the i-th golden-ratio point, so every stretch of the mix has
 nearly the target shares, not only the whole.  A source's documents lie end to
 end in a shuffled order, and again from the first when all are used, up to its
-target to the word.  That run of words is cut evenly over the source's slots.  A
+target to the word.  That run of words is cut into equal blocks, one for each of
+the source's slots, so every use of a document has its place in the mix.  A
 source too small for a slot of its own shares one.
 
 The number of slots is fixed, so the schedule stays small however large the
@@ -72,6 +73,21 @@ def schedule(targets: DataFrame, blocks: int) -> DataFrame:
             .withColumn("turns", F.count("*").over(source)))
 
 
+# The pieces of a document in its source's blocks.  Word x of the source's run is in block x * turns div quota; the run
+# passes the document once in every source_size words, and a document may reach over several blocks.
+PIECES = f"""
+flatten(transform(
+  filter(transform(sequence(0, {MAX_REPEATS - 1}), pass -> pass * source_size + start), x -> size > 0 and x < quota),
+  x -> transform(
+    sequence(x * turns div quota, (least(x + size, quota) - 1) * turns div quota),
+    turn -> named_struct(
+      'turn', turn,
+      'position', greatest(x, (turn * quota + turns - 1) div turns),
+      'from_word', greatest(x, (turn * quota + turns - 1) div turns) - x,
+      'to_word', least(x + size, quota, ((turn + 1) * quota + turns - 1) div turns) - x))))
+"""
+
+
 def mix(docs: DataFrame, blocks: int = BLOCKS, seed: int = SEED) -> DataFrame:
     """doc_id, source, size, source_size, target, taken and first_slot of every row of `docs`.
 
@@ -84,8 +100,8 @@ def mix(docs: DataFrame, blocks: int = BLOCKS, seed: int = SEED) -> DataFrame:
     return _mix(docs, F.monotonically_increasing_id(), blocks, seed).drop("row")
 
 
-def _mix(docs: DataFrame, row: Column, blocks: int = BLOCKS, seed: int = SEED) -> DataFrame:
-    """The result of `mix` with the `row` that tells the rows of `docs` apart."""
+def _placed(docs: DataFrame, row: Column, blocks: int, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Every row of `docs` with its `pieces` in the blocks of its source, and the slots of the blocks."""
     sizes = cut_lineage(docs.select("doc_id", "source", n_words(F.col("text")).alias("size"),
                                     F.xxhash64(F.lit(seed), "doc_id").alias("place"), row.alias("row")))
     targets = cut_lineage(source_targets(sizes).withColumn("source_no", F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1))
@@ -103,15 +119,29 @@ def _mix(docs: DataFrame, row: Column, blocks: int = BLOCKS, seed: int = SEED) -
     laid = (placed.withColumn("upto", F.sum("size").over(inside)).join(starts, ["source_no", "range"])
             .withColumn("start", F.col("range_start") + F.col("upto") - F.col("size")))
 
-    # Whole passes over the source, and what the last, part pass takes of the document.
-    passes, rest = F.expr("quota div greatest(source_size, 1)"), F.expr("quota % greatest(source_size, 1)")
-    part = F.greatest(F.least(F.col("start") + F.col("size"), rest) - F.col("start"), F.lit(0))
-    return (laid.withColumn("taken", F.col("size") * passes + part)
-            .withColumn("turn", F.when(F.col("taken") > 0, F.expr("start * turns div greatest(quota, 1)")))
-            .join(F.broadcast(slots.select("source_no", "turn", F.col("slot").alias("first_slot"))), ["source_no", "turn"], "left")
+    return laid.withColumn("pieces", F.expr(PIECES)), F.broadcast(slots.select("source_no", "turn", "slot"))
+
+
+def _mix(docs: DataFrame, row: Column, blocks: int = BLOCKS, seed: int = SEED) -> DataFrame:
+    """The result of `mix` with the `row` that tells the rows of `docs` apart."""
+    laid, slots = _placed(docs, row, blocks, seed)
+    taken = F.aggregate("pieces", F.lit(0).cast("long"), lambda words, piece: words + piece["to_word"] - piece["from_word"])
+    return (laid.withColumn("taken", taken).withColumn("turn", F.get("pieces", F.lit(0))["turn"])
+            .join(slots.withColumnRenamed("slot", "first_slot"), ["source_no", "turn"], "left")
             .select("row", "doc_id", "source", "size", "source_size", "target", "taken", "first_slot"))
 
 
+def mix_order(docs: DataFrame, blocks: int = BLOCKS, seed: int = SEED) -> DataFrame:
+    """The mix as a sequence: doc_id, source, slot, position, from_word and to_word of every piece of a document in it.
+
+    Sorted by slot, source and position, the pieces are the mix; from_word (included) and to_word (left out) count the
+    document's words from 0, position those of the source's run.  The pieces of a document add up to what `mix` takes of it.
+    """
+    laid, slots = _placed(docs, F.monotonically_increasing_id(), blocks, seed)
+    pieces = laid.select("doc_id", "source", "source_no", F.inline("pieces")).where("from_word < to_word")
+    return pieces.join(slots, ["source_no", "turn"]).select("doc_id", "source", "slot", "position", "from_word", "to_word")
+
+
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The documents that the mix takes, with their size, source_size, target, taken words and first_slot, for writing in slot order.
 

@@ -109,6 +109,27 @@ def test_mix_meets_targets_and_repeats_exactly(spark):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_every_use_of_a_document_has_its_place_in_the_mix(spark):
+    rng = random.Random(6)
+    rows = [(i, "w " * rng.choice([0, 3, 40, 900]), None, rng.choice(["a", "a", "a", "b", None])) for i in range(300)] + [(300, None, None, "c")]
+    docs = spark.createDataFrame(rows, DOCS)
+    whole = {r.doc_id: r for r in mixing.mix(docs, blocks=64).collect()}
+    pieces = sorted(mixing.mix_order(docs, blocks=64).collect(), key=lambda r: (r.slot, r.source or "", r.position))
+    taken, first, run, block = Counter(), {}, Counter(), Counter()
+    for r in pieces:
+        # Read in slot order, the pieces of a source follow each other without a gap.
+        assert r.position == run[r.source] and 0 <= r.from_word < r.to_word <= whole[r.doc_id].size
+        run[r.source] += r.to_word - r.from_word
+        block[r.source, r.slot] += r.to_word - r.from_word
+        taken[r.doc_id] += r.to_word - r.from_word
+        first.setdefault(r.doc_id, r.slot)
+    assert {i: (taken[i], first.get(i)) for i in whole} == {i: (r.taken, r.first_slot) for i, r in whole.items()}
+    for source in run:
+        own = [words for (name, _), words in block.items() if name == source]
+        assert max(own) - min(own) <= 1
+    assert mixing.mix_order(docs.limit(0)).count() == 0
+
+
 def test_small_sources_reach_their_targets_beside_a_large_one(spark):
     # 16 slots of about 1,900 words: one source fills a little more than a slot, the others far less.
     words = {"large": [100] * 280, "middle": [100] * 20, "small": [5, 3, 0], "tiny": [1]}
