@@ -58,12 +58,26 @@ def test_both_decompositions_agree(spark, candidates, lists, monkeypatch):
     interactions = skill_interactions(candidates)
     models = [fit_skill_model(interactions, len(lists), 3)]
     monkeypatch.setattr(latent, "MAX_GRAM_SKILLS", 0)
+    monkeypatch.setattr(latent, "MAX_GRAM_COUNTS", 0)
     models.append(fit_skill_model(interactions, len(lists), 3))
     assert models[0].singular_values == pytest.approx(models[1].singular_values)
     one, other = ({(r.candidate_id, r.skill): r.affinity for r in latent.predicted_affinity(interactions, m).collect()} for m in models)
     assert one == pytest.approx(other, abs=1e-9) and any(one.values())
 
 
+def test_large_dictionaries_are_decomposed_from_their_counts(spark, monkeypatch):
+    rng = random.Random(8)
+    pairs = {(c, f"s{int(150 * rng.random() ** 3)}") for c in range(2_000) for _ in range(6)}
+    interactions = spark.createDataFrame(sorted(pairs), "candidate_id long, skill string").persist()
+    full = fit_skill_model(interactions, 2_000, 3)
+    monkeypatch.setattr(latent, "MAX_GRAM_SKILLS", 0)
+    monkeypatch.setattr(latent, "_decompose_rows", None)  # no pass over the candidates for every vector
+    sparse = fit_skill_model(interactions, 2_000, 3)
+    assert sparse.singular_values == pytest.approx(full.singular_values, rel=1e-12)
+    one, other = ({(r.candidate_id, r.skill): r.affinity for r in latent.predicted_affinity(interactions, m).collect()} for m in (full, sparse))
+    assert one == pytest.approx(other, abs=1e-9)
+
+
 def test_no_model_suggests_nothing(spark):
     interactions = spark.createDataFrame([(1, "baking"), (2, "baking")], "candidate_id long, skill string")
     assert suggestions.suggest_skills(interactions, fit_skill_model(interactions, 2)).count() == 0
