@@ -7,6 +7,7 @@ import pytest
 from talentrank.config import SKILLS_FIELD
 from talentrank.operators import matching
 from talentrank.operators.text_model import document_terms, fit_vocabulary, tfidf_vectors
+from talentrank.plans.matching_jobs import feature_pairs
 
 
 def shuffles(df) -> int:
@@ -52,3 +53,15 @@ def test_terms_are_counted_and_weighed_in_place(spark):
     assert {(r.candidate_id, r.term): r["count"] for r in counts.collect()} == {
         (3, "sql"): 1, **{(1, t): 1 for t in ("sql", "excel", "sql excel", "excel plus", "plus plus", "sql excel plus", "excel plus plus")}, (1, "plus"): 2}
     assert {c: sum(r.weight ** 2 for r in vectors.collect() if r.candidate_id == c) for c in (1, 3)} == pytest.approx({1: 1.0, 3: 1.0})
+
+
+def test_candidates_are_parsed_once_and_not_for_each_job(spark):
+    candidates = spark.createDataFrame([(1, "3 years"), (2, "none")], "candidate_id long, experience string").selectExpr(
+        "candidate_id", "cast(regexp_extract(experience, '[0-9]*', 0) as string) as found", "'Bachelor' as education", "5L as expected_salary_normalized"
+    ).selectExpr("*", "coalesce(try_cast(found as int), 0) as experience_years")
+    jobs = spark.createDataFrame([("a", 2, 4, None, None, None), ("b", 0, 1, "Master", 10, 20)],
+                                 "job_id string, min_experience int, max_experience int, preferred_education string, salary_min long, salary_max long")
+    pairs = feature_pairs(candidates, jobs)
+    above_the_kept_rows = pairs._jdf.queryExecution().executedPlan().toString().split("InMemoryTableScan")
+    assert len(above_the_kept_rows) > 1 and "regexp_extract" not in above_the_kept_rows[0]
+    assert {(r.job_id, r.candidate_id): round(r.feature_score, 9) for r in pairs.collect()} == {("a", 1): 1.0, ("a", 2): 0.8, ("b", 1): 0.8, ("b", 2): 0.9}
