@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -54,3 +57,12 @@ def test_jobs_without_skills_or_candidates_without_any_score_zero(spark):
     aliases = spark.createDataFrame([], "skill string, alias string, position int")
     (block,) = pair_scores.job_blocks(jobs, candidates, aliases)
     assert {r.candidate_id: r.skills_score for r in pair_scores.score_arrays(candidates, block).collect()} == {1: [0.0, 0.0], 2: [0.0, 1.0]}
+
+
+def test_explained_variance_equals_that_of_the_candidates_factors(fitted):
+    model, n = fitted[0], fitted[0].n_candidates
+    frequency = latent.skill_frequency(model.interactions, n)
+    factors = np.vstack([r.factor for r in model.latent.candidate_factors.collect()])
+    kept = ((factors ** 2).sum(0) / n - (factors.sum(0) / n) ** 2).sum()
+    found = latent.explained_variance(replace(model.latent, candidate_factors=None), frequency)  # not read
+    assert found.first().ratio == pytest.approx(kept / sum(r.share * (1 - r.share) for r in frequency.collect()), rel=1e-9)
