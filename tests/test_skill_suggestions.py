@@ -139,3 +139,21 @@ def test_assignments_equal_going_through_all_pairs(spark, pool):
             taken.append((job, 3 - room[job], c, score))
     got = assign_candidates(spark.createDataFrame(pairs, "job_id string, candidate_id long, final_score double"), 6, 3)
     assert sorted(map(tuple, got.collect())) == sorted(taken)
+
+
+def test_skills_ahead_are_those_of_a_full_comparison(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    names = sorted(f"s{i}" for i in range(400))
+    factors = rng.normal(size=(400, 5)) * rng.random((400, 1)) ** 3
+    factors[7] = factors[3]  # a tie
+    people = [(i, [float(x) for x in rng.normal(size=5)], [names[j] for j in rng.integers(0, 400, 6)], int(rng.integers(0, 400))) for i in range(60)] + [
+        (60, [float(x) for x in factors[3]], [], 7)]
+    rows = spark.createDataFrame([(i, u, [s for s in own if s != names[w]], names[w], [float(x) for x in factors[w]]) for i, u, own, w in people],
+                                 "candidate_id long, factor array<double>, own array<string>, wanted string, aim array<double>")
+    table = spark.createDataFrame([(s, [float(x) for x in f]) for s, f in zip(names, factors, strict=True)], "skill string, factor array<double>")
+    monkeypatch.setattr(suggestions, "FIRST_SKILLS", 16)
+    found = {r.candidate_id: r.ahead for r in suggestions.skills_ahead(rows, latent.SkillModel(5, 61, 400, [], table, table), 10).collect()}
+    for i, u, own, w in people:
+        value = np.rint(factors @ np.array(u) * 1e9)
+        want = sum((value[s] > value[w] or value[s] == value[w] and s < w) and (names[s] not in own) for s in range(400) if s != w)
+        assert min(found[i], 10) == min(want, 10)
