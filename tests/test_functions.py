@@ -116,3 +116,7 @@ def test_salary_part(spark, salary, expected):
 def test_open_bounds_default(spark):
     row = feature_parts(spark, 50, "High School", 5_000_000, lo=None, hi=None, pref=None, smin=None, smax=None)
     assert (row.experience_part, row.education_part, row.salary_part) == (0.4, 0.3, 0.3)
+
+
+def test_all_unicode_white_space_is_stripped(spark):
+    assert one(spark, text.strip_ws, "\u3000\x85 \u2003a\u00a0b\u2028\x1f\t\r\n") == "a\u00a0b\u2028\x1f"

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 import pytest
 
 from talentrank.config import SKILLS_FIELD
 from talentrank.operators import matching
-from talentrank.operators.text_model import document_terms, fit_vocabulary, tfidf_vectors
+from talentrank.operators.text_model import Vocabulary, document_terms, fit_vocabulary, tfidf_vectors
 from talentrank.plans.matching_jobs import feature_pairs
 
 
@@ -55,6 +56,15 @@ def test_terms_are_counted_and_weighed_in_place(spark):
     assert {c: sum(r.weight ** 2 for r in vectors.collect() if r.candidate_id == c) for c in (1, 3)} == pytest.approx({1: 1.0, 3: 1.0})
 
 
+def test_many_documents_are_weighed_at_once():
+    docs = pa.array([["sql"], ["sql", "excel", "sql", "excel"], None, [], ["rust", "sql"], ["excel"]]).slice(1)
+    vocabulary = Vocabulary({"sql": 1.0, "sql excel": 2.0, "excel sql excel": 3.0}, SKILLS_FIELD)
+    doc, term, weight = vocabulary.weights(docs)
+    assert dict(zip(zip(doc.tolist(), vocabulary.names.take(pa.array(term)).to_pylist()), weight.tolist())) == pytest.approx(
+        {(0, "sql"): 2 / 29 ** 0.5, (0, "sql excel"): 4 / 29 ** 0.5, (0, "excel sql excel"): 3 / 29 ** 0.5, (3, "sql"): 1.0})
+    assert [len(found) for found in Vocabulary({}, SKILLS_FIELD).weights(docs)] == [0, 0, 0]
+
+
 def test_candidates_are_parsed_once_and_not_for_each_job(spark):
     candidates = spark.createDataFrame([(1, "3 years"), (2, "none")], "candidate_id long, experience string").selectExpr(
         "candidate_id", "cast(regexp_extract(experience, '[0-9]*', 0) as string) as found", "'Bachelor' as education", "5L as expected_salary_normalized"
