@@ -66,3 +66,12 @@ def test_explained_variance_equals_that_of_the_candidates_factors(fitted):
     kept = ((factors ** 2).sum(0) / n - (factors.sum(0) / n) ** 2).sum()
     found = latent.explained_variance(replace(model.latent, candidate_factors=None), frequency)  # not read
     assert found.first().ratio == pytest.approx(kept / sum(r.share * (1 - r.share) for r in frequency.collect()), rel=1e-9)
+
+
+def test_candidates_factors_are_summed_in_place(fitted):
+    model = fitted[0]
+    found = latent.factors_of(model.candidates, model.latent)
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    own, want = ({r.candidate_id: r.factor for r in df.collect()} for df in (found, model.latent.candidate_factors))
+    assert 0 < len(own) == found.count() < model.n_candidates and own.keys() == want.keys()
+    assert all(own[c] == pytest.approx(want[c], abs=1e-9) for c in own)
