@@ -75,3 +75,13 @@ def test_candidates_factors_are_summed_in_place(fitted):
     own, want = ({r.candidate_id: r.factor for r in df.collect()} for df in (found, model.latent.candidate_factors))
     assert 0 < len(own) == found.count() < model.n_candidates and own.keys() == want.keys()
     assert all(own[c] == pytest.approx(want[c], abs=1e-9) for c in own)
+
+
+def test_predicted_affinities_shuffle_only_names(fitted):
+    model = fitted[0]
+    found = latent.predicted_affinity(model.interactions, model.latent)
+    assert "factor" not in found._jdf.queryExecution().executedPlan().toString().split("MapInArrow", 1)[1].split("\n", 1)[1]
+    factors = model.interactions.join(model.latent.candidate_factors.withColumnRenamed("factor", "u"), "candidate_id").join(model.latent.skill_factors, "skill")
+    want = {(r.candidate_id, r.skill): r.p for r in factors.withColumn("p", latent.dot(F.col("u"), F.col("factor"))).collect()}
+    rows = {(r.candidate_id, r.skill): r.affinity for r in found.collect()}
+    assert rows == pytest.approx(want, abs=1e-9) and len(rows) == model.interactions.count()
