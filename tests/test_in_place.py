@@ -6,8 +6,9 @@ import pyarrow as pa
 import pytest
 
 from talentrank.config import SKILLS_FIELD
-from talentrank.operators import matching
+from talentrank.operators import matching, scoring
 from talentrank.operators.text_model import Vocabulary, document_terms, fit_vocabulary, tfidf_vectors
+from talentrank.plans import inputs
 from talentrank.plans.matching_jobs import feature_pairs
 
 
@@ -75,3 +76,13 @@ def test_candidates_are_parsed_once_and_not_for_each_job(spark):
     above_the_kept_rows = pairs._jdf.queryExecution().executedPlan().toString().split("InMemoryTableScan")
     assert len(above_the_kept_rows) > 1 and "regexp_extract" not in above_the_kept_rows[0]
     assert {(r.job_id, r.candidate_id): round(r.feature_score, 9) for r in pairs.collect()} == {("a", 1): 1.0, ("a", 2): 0.8, ("b", 1): 0.8, ("b", 2): 0.9}
+
+
+@pytest.mark.parametrize("most", [2, 1])
+def test_listed_candidates_are_found_before_all_are_cleaned(spark, small_dir, monkeypatch, most):
+    monkeypatch.setattr(scoring, "MAX_FILTER_IDS", most)
+    found = scoring.only_listed(inputs.candidates(spark, small_dir), spark.createDataFrame([(3,), (5,)], "candidate_id long"))
+    if most == 2:
+        cleaned, read = found._jdf.queryExecution().optimizedPlan().toString().rsplit("Project", 1)
+        assert "Filter" in read and "Filter" not in cleaned
+    assert sorted(r.candidate_id for r in found.collect()) == [3, 5]

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from talentrank.operators import latent, matching, pair_scores, scoring
 from talentrank.operators.jobs import job_documents, job_skill_elements
 from talentrank.plans import inputs
-from talentrank.plans.model import fit_model
+from talentrank.plans.model import SCORED_COLUMNS, fit_model, fit_to_score
+from talentrank.plans.model_jobs import ranked_rows
 
 
 def by_joins(model, jobs, aliases):
@@ -85,3 +86,11 @@ def test_predicted_affinities_shuffle_only_names(fitted):
     want = {(r.candidate_id, r.skill): r.p for r in factors.withColumn("p", latent.dot(F.col("u"), F.col("factor"))).collect()}
     rows = {(r.candidate_id, r.skill): r.affinity for r in found.collect()}
     assert rows == pytest.approx(want, abs=1e-9) and len(rows) == model.interactions.count()
+
+
+def test_a_model_that_ranks_at_once_stores_only_what_scoring_reads(spark, small_dir, fitted):
+    model, jobs, aliases, _ = fitted
+    light = fit_to_score(inputs.candidates(spark, small_dir))
+    assert light.candidates.columns == list(SCORED_COLUMNS)
+    one, other = ({(r.job_id, r["rank"]): r.asDict() for r in ranked_rows(m, jobs, aliases).collect()} for m in (light, model))
+    assert one == other and all(r["email"] or r["name"] for r in one.values())
